@@ -47,3 +47,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def ship_by_value(module) -> None:
+    """Serialise a module's functions by value for Python workers.
+
+    Functions handed to ``applyInPandas`` are normally pickled by reference,
+    which needs the package installed on every executor. Registering the small
+    modules that hold such functions makes Spark ship their code with the task.
+    """
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
