@@ -49,24 +49,29 @@ def prefix_sum(
 
 
 def dense_ordered_ids(
-    df: DataFrame, order_col: str, start: Column | int, out: str, keys: list[str] | None = None,
+    df: DataFrame,
+    order: list[str],
+    start: Column | int,
+    out: str,
+    keys: list[str] | None = None,
     bucket_width: int = 1 << 16,
 ) -> DataFrame:
-    """Number rows 1, 2, 3... in ``order_col`` order (per ``keys``), plus ``start``.
+    """Number rows 1, 2, 3... in ``order`` (per ``keys``), plus ``start``.
 
-    ``order_col`` must be a unique integer per key. Rows are grouped into value
-    buckets ``order_col div bucket_width``; each bucket numbers its own rows in
-    parallel and adds the row count of the buckets before it (a table of one
-    row per bucket). No global single-task window, and the numbers depend only
-    on the ordering, never on the partitioning.
+    ``order`` must be unique per key and its first column an integer. Rows are
+    grouped into value buckets ``order[0] div bucket_width``; each bucket
+    numbers its own rows in parallel and adds the row count of the buckets
+    before it (a table of one row per bucket). There is no global single-task
+    window, and the numbers depend only on the ordering, never on the
+    partitioning.
     """
     keys = list(keys or [])
-    b = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("long")
+    b = F.floor(F.col(order[0]) / F.lit(bucket_width)).cast("long")
     df = df.withColumn("__b", b)
     counts = df.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offs = counts.select(*keys, "__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    local = df.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys, "__b").orderBy(order_col)))
+    local = df.withColumn("__rn", F.row_number().over(Window.partitionBy(*keys, "__b").orderBy(*order)))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         local.join(offs, [*keys, "__b"])
