@@ -69,7 +69,7 @@ def parse_decimal(text: Column, pattern: str = DECIMAL_PATTERN) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A valid yyyy-MM-dd calendar date, else NULL."""
-    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def search_norm(col) -> Column:
