@@ -40,11 +40,15 @@ def prefix_sum(
     local = df.withColumn("__local", F.coalesce(F.sum("__v").over(inner), F.lit(0)))
     totals = df.groupBy(*keys, b).agg(F.sum("__v").alias("__t"))
     before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, b, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
+    offsets = totals.select(
+        *[F.col(k).alias(f"__o_{k}") for k in keys], F.col(b).alias("__o_b"),
+        F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
+    )
+    cond = [local[k].eqNullSafe(offsets[f"__o_{k}"]) for k in keys] + [local[b].eqNullSafe(offsets["__o_b"])]
     return (
-        local.join(offsets, [*keys, b])
+        local.join(offsets, cond)
         .withColumn(out, F.col("__local") + F.col("__off"))
-        .drop(b, "__v", "__local", "__off")
+        .drop(b, "__v", "__local", "__off", "__o_b", *[f"__o_{k}" for k in keys])
     )
 
 

@@ -64,3 +64,26 @@ def admit_in_order(spark: SparkSession, source) -> DataFrame:
     stock = wh.stock_items.select("item_id", F.col("quantity").alias("stock"))
     decided = admit_serially(demand, stock, ["doc_type", "doc_id"], entry_order())
     return decided.groupBy("doc_type", "doc_id").agg(F.min("accepted").alias("accepted"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, tables as views)
+
+FEFO_ALLOCATE_SQL = """
+WITH dem AS (
+  SELECT l.doc_type, l.doc_id, l.item_id, sum(l.quantity) AS q, any_value(d.created_at) AS created_at
+  FROM document_lines l JOIN stock_documents d USING (doc_type, doc_id)
+  WHERE l.doc_type IN ('disbursement', 'writeoff') AND d.status = 'draft'
+  GROUP BY l.doc_type, l.doc_id, l.item_id
+), di AS (
+  SELECT *, sum(q) OVER (PARTITION BY item_id ORDER BY created_at NULLS LAST, doc_type, doc_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e FROM dem
+), si AS (
+  SELECT item_id, batch_id, quantity AS q,
+         sum(quantity) OVER (PARTITION BY item_id ORDER BY expiry_date NULLS LAST, batch_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+  FROM item_batches WHERE quantity > 0
+)
+SELECT di.doc_type, di.doc_id, di.item_id, si.batch_id,
+       CAST(least(di.e, si.e) - greatest(di.e - di.q, si.e - si.q) AS BIGINT) AS quantity
+FROM di JOIN si ON si.item_id = di.item_id AND si.e - si.q < di.e AND di.e - di.q < si.e
+"""

@@ -242,3 +242,105 @@ def formatted_report(spark: SparkSession, source) -> DataFrame:
         F.coalesce(F.date_format("doc_date", "yyyy-MM-dd"), F.lit(MISSING)).alias("doc_date_text"),
         F.round(total, 2).cast("decimal(38,2)").cast("string").alias("total"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, tables as views)
+
+_PEOPLE = """
+LEFT JOIN app_users c ON c.user_id = d.created_by
+LEFT JOIN app_users a ON a.user_id = d.approved_by
+"""
+
+PURCHASE_HEADERS_SQL = f"""
+SELECT d.doc_id AS invoice_id, d.doc_number AS invoice_number, d.partner_id AS supplier_id,
+       p.partner_name AS supplier_name, d.doc_date AS invoice_date, d.status, d.notes,
+       c.full_name AS creator, a.full_name AS approver, d.approved_at, d.created_at
+FROM stock_documents d
+LEFT JOIN trade_partners p ON p.partner_kind = 'supplier' AND p.partner_id = d.partner_id
+{_PEOPLE}
+WHERE d.doc_type = 'purchase'
+"""
+
+DISBURSEMENT_HEADERS_SQL = f"""
+SELECT d.doc_id AS invoice_id, d.doc_number AS invoice_number, d.partner_id AS customer_id,
+       p.partner_name AS customer_name, d.doc_date AS invoice_date, d.status, d.notes,
+       c.full_name AS creator, a.full_name AS approver, d.approved_at, d.created_at
+FROM stock_documents d
+LEFT JOIN trade_partners p ON p.partner_kind = 'customer' AND p.partner_id = d.partner_id
+{_PEOPLE}
+WHERE d.doc_type = 'disbursement'
+"""
+
+WRITEOFF_HEADERS_SQL = f"""
+SELECT d.doc_id AS writeoff_id, d.doc_number AS order_number, d.doc_date AS writeoff_date, d.reason,
+       d.status, d.notes, c.full_name AS creator, a.full_name AS approver, d.approved_at, d.created_at
+FROM stock_documents d {_PEOPLE}
+WHERE d.doc_type = 'writeoff'
+"""
+
+PURCHASE_LINES_SQL = """
+SELECT l.detail_id, l.doc_id AS invoice_id, l.item_id, i.item_name, l.quantity, l.price, l.batch_number,
+       l.expiry_date, CAST(l.quantity * l.price AS DECIMAL(38,4)) AS subtotal
+FROM document_lines l JOIN stock_items i USING (item_id) WHERE l.doc_type = 'purchase'
+"""
+
+DISBURSEMENT_LINES_SQL = """
+SELECT l.detail_id, l.doc_id AS invoice_id, l.item_id, i.item_name, l.quantity, l.price AS unit_price, l.price,
+       CAST(l.quantity * l.price AS DECIMAL(38,4)) AS subtotal
+FROM document_lines l JOIN stock_items i USING (item_id) WHERE l.doc_type = 'disbursement'
+"""
+
+WRITEOFF_LINES_SQL = """
+SELECT l.detail_id, l.doc_id AS writeoff_id, l.item_id, i.item_name, l.batch_id, l.quantity, l.price AS unit_cost,
+       CAST(l.quantity * l.price AS DECIMAL(38,4)) AS subtotal
+FROM document_lines l JOIN stock_items i USING (item_id) WHERE l.doc_type = 'writeoff'
+"""
+
+_TOTALS = """
+LEFT JOIN (SELECT doc_type, doc_id, sum(quantity * price) AS t FROM document_lines GROUP BY ALL) s
+  ON s.doc_type = d.doc_type AND s.doc_id = d.doc_id
+"""
+
+PURCHASE_REGISTER_SQL = f"""
+SELECT d.doc_id AS invoice_id, d.doc_number AS invoice_number, d.doc_date AS invoice_date, d.status,
+       p.partner_name AS supplier_name, CAST(coalesce(s.t, 0) AS DECIMAL(38,4)) AS total
+FROM stock_documents d {_TOTALS}
+LEFT JOIN trade_partners p ON p.partner_kind = 'supplier' AND p.partner_id = d.partner_id
+WHERE d.doc_type = 'purchase'
+"""
+
+DISBURSEMENT_REGISTER_SQL = f"""
+SELECT d.doc_id AS invoice_id, d.doc_number AS invoice_number, d.doc_date AS invoice_date, d.status,
+       p.partner_name AS customer_name, CAST(coalesce(s.t, 0) AS DECIMAL(38,4)) AS total
+FROM stock_documents d {_TOTALS}
+LEFT JOIN trade_partners p ON p.partner_kind = 'customer' AND p.partner_id = d.partner_id
+WHERE d.doc_type = 'disbursement'
+"""
+
+WRITEOFF_REGISTER_SQL = f"""
+SELECT d.doc_id AS writeoff_id, d.doc_number AS order_number, d.doc_date AS writeoff_date, d.reason, d.status,
+       CAST(coalesce(s.t, 0) AS DECIMAL(38,4)) AS total
+FROM stock_documents d {_TOTALS}
+WHERE d.doc_type = 'writeoff'
+"""
+
+DOCUMENT_LINE_TOTALS_SQL = """
+SELECT doc_type, doc_id, detail_id, CAST(quantity * price AS DECIMAL(38,4)) AS subtotal,
+       CAST(sum(quantity * price) OVER (PARTITION BY doc_type, doc_id ORDER BY detail_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS running_total,
+       CAST(sum(quantity * price) OVER (PARTITION BY doc_type, doc_id) AS DECIMAL(38,4)) AS grand_total
+FROM document_lines
+"""
+
+FORMATTED_REPORT_SQL = f"""
+SELECT d.doc_type, d.doc_id, d.doc_number,
+       CASE d.doc_type WHEN 'purchase' THEN 'شراء' WHEN 'disbursement' THEN 'صرف' WHEN 'writeoff' THEN 'إعدام' ELSE '-' END
+         AS type_label,
+       CASE d.status WHEN 'draft' THEN 'مسودة' WHEN 'approved' THEN 'معتمدة' WHEN 'cancelled' THEN 'ملغاة' ELSE '-' END
+         AS status_label,
+       CASE d.reason WHEN 'expired' THEN 'منتهي الصلاحية' WHEN 'damaged' THEN 'تالف' WHEN 'count_shortage' THEN 'عجز جرد'
+         WHEN 'other' THEN 'أخرى' ELSE '-' END AS reason_label,
+       coalesce(strftime(d.doc_date, '%Y-%m-%d'), '-') AS doc_date_text,
+       CAST(CAST(round(coalesce(s.t, 0), 2) AS DECIMAL(38,2)) AS VARCHAR) AS total
+FROM stock_documents d {_TOTALS}
+"""

@@ -543,3 +543,49 @@ def cancel_drafts_run(spark: SparkSession, source, as_of=None) -> Posting:
 def cancel_drafts(spark: SparkSession, source, as_of=None) -> DataFrame:
     """Outcome per cancel command, in seq order."""
     return cancel_drafts_run(spark, source, as_of).outcomes
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, tables as views)
+
+RESTORE_CONSUMPTIONS_SQL = """
+WITH docs AS (
+  SELECT DISTINCT c.doc_id FROM posting_commands c
+  JOIN stock_documents d ON d.doc_type = 'disbursement' AND d.doc_id = c.doc_id AND d.status = 'approved'
+  WHERE c.action = 'unapprove' AND c.doc_type = 'disbursement'
+)
+SELECT b.batch_id, b.quantity AS quantity_before, CAST(sum(k.quantity) AS BIGINT) AS restored,
+       CAST(b.quantity + sum(k.quantity) AS BIGINT) AS quantity_after, count(*) AS removed_rows
+FROM batch_consumptions k JOIN docs USING (doc_id) JOIN item_batches b USING (batch_id)
+WHERE k.doc_type = 'disbursement'
+GROUP BY b.batch_id, b.quantity
+"""
+
+PURCHASE_REVERSAL_CHECK_SQL = """
+WITH docs AS (SELECT doc_id FROM stock_documents WHERE doc_type = 'purchase' AND status = 'approved'),
+dem AS (
+  SELECT l.doc_id, l.item_id, sum(l.quantity) AS q FROM document_lines l JOIN docs USING (doc_id)
+  WHERE l.doc_type = 'purchase' GROUP BY ALL
+),
+short AS (
+  SELECT DISTINCT dem.doc_id FROM dem LEFT JOIN stock_items i USING (item_id) WHERE coalesce(i.quantity, 0) < dem.q
+),
+firsts AS (
+  SELECT doc_id, item_id, nullif(batch_number, '') AS bn, expiry_date, arg_min(quantity, detail_id) AS fq
+  FROM document_lines WHERE doc_type = 'purchase' GROUP BY ALL
+),
+blocked AS (
+  SELECT b.source_invoice_id AS doc_id FROM item_batches b
+  WHERE b.batch_id IN (SELECT batch_id FROM batch_consumptions)
+  UNION
+  SELECT b.source_invoice_id FROM item_batches b JOIN firsts f
+    ON f.doc_id = b.source_invoice_id AND f.item_id = b.item_id
+   AND f.bn IS NOT DISTINCT FROM nullif(b.batch_number, '') AND f.expiry_date IS NOT DISTINCT FROM b.expiry_date
+  WHERE b.quantity < f.fq
+)
+SELECT d.doc_id,
+       d.doc_id NOT IN (SELECT doc_id FROM short) AND d.doc_id NOT IN (SELECT doc_id FROM blocked WHERE doc_id IS NOT NULL)
+         AS reversible,
+       CASE WHEN d.doc_id IN (SELECT doc_id FROM short) THEN 'insufficient_stock'
+            WHEN d.doc_id IN (SELECT doc_id FROM blocked WHERE doc_id IS NOT NULL) THEN 'batch_consumed' END AS reason
+FROM docs d
+"""

@@ -600,3 +600,234 @@ def dashboard_snapshot(spark: SparkSession, source, as_of=None, window: int = DE
         _scalar(alerts, "alert_batches"),
         _scalar(losses, "writeoff_losses"),
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, tables as views)
+
+AS_OF_US = "epoch_us(TIMESTAMPTZ '2027-01-15 12:00:00+00')"
+_LEFT_US = f"((b.expiry_date - DATE '1970-01-01') * 86400000000::BIGINT - {AS_OF_US})"
+_DATED = f"""
+    SELECT b.*, i.item_name, {_LEFT_US} AS left_us
+    FROM item_batches b JOIN stock_items i USING (item_id)
+    WHERE b.quantity > 0 AND b.expiry_date IS NOT NULL AND i.is_active
+"""
+
+QUANTITIES_BY_ITEM_SQL = """
+SELECT doc_type, doc_id, item_id, CAST(sum(quantity) AS BIGINT) AS quantity,
+       min(detail_id) AS first_detail_id, count(*) AS line_count
+FROM document_lines GROUP BY ALL
+"""
+
+WRITEOFF_LOSSES_SQL = """
+SELECT CAST(coalesce(sum(l.quantity * l.price), 0) AS DECIMAL(38,4)) AS total
+FROM document_lines l JOIN stock_documents d USING (doc_type, doc_id)
+WHERE l.doc_type = 'writeoff' AND d.status = 'approved'
+"""
+
+ISSUED_ITEMS_SQL = """
+SELECT l.item_id AS item_code, i.item_name, CAST(sum(l.quantity) AS BIGINT) AS total_issued_quantity,
+       count(DISTINCT l.doc_id) AS issue_transactions_count, max(d.doc_date) AS last_issue_date
+FROM document_lines l
+JOIN stock_documents d ON d.doc_type = l.doc_type AND d.doc_id = l.doc_id
+JOIN stock_items i ON i.item_id = l.item_id
+WHERE l.doc_type = 'disbursement' AND d.status = 'approved'
+GROUP BY l.item_id, i.item_name
+"""
+
+DISBURSEMENT_STATS_SQL = """
+SELECT i.item_id, i.item_name, CAST(sum(l.quantity) AS BIGINT) AS total_disbursed_qty,
+       CAST(sum(l.quantity * l.price) AS DECIMAL(38,4)) AS total_disbursed_value,
+       count(DISTINCT CASE WHEN d.status = 'approved' THEN l.doc_id END) AS disbursement_count
+FROM stock_items i
+LEFT JOIN document_lines l ON l.item_id = i.item_id AND l.doc_type = 'disbursement'
+LEFT JOIN stock_documents d ON d.doc_type = l.doc_type AND d.doc_id = l.doc_id
+WHERE i.is_active
+GROUP BY i.item_id, i.item_name
+"""
+
+TOP_DISBURSED_SQL = f"""
+SELECT * FROM ({DISBURSEMENT_STATS_SQL}) WHERE total_disbursed_qty > 0
+ORDER BY total_disbursed_qty DESC, item_id LIMIT 10
+"""
+
+TOP_WRITTEN_OFF_SQL = """
+SELECT i.item_id, i.item_name, CAST(sum(l.quantity) AS BIGINT) AS total_writeoff_qty,
+       CAST(sum(l.quantity * l.price) AS DECIMAL(38,4)) AS total_writeoff_value,
+       count(DISTINCT CASE WHEN d.status = 'approved' THEN l.doc_id END) AS writeoff_count
+FROM stock_items i
+JOIN document_lines l ON l.item_id = i.item_id AND l.doc_type = 'writeoff'
+LEFT JOIN stock_documents d ON d.doc_type = l.doc_type AND d.doc_id = l.doc_id
+WHERE i.is_active
+GROUP BY i.item_id, i.item_name
+HAVING sum(l.quantity) > 0
+ORDER BY total_writeoff_qty DESC, item_id LIMIT 10
+"""
+
+TOP_MOVEMENTS_SQL = """
+WITH m AS (
+  SELECT item_id,
+         coalesce(sum(quantity) FILTER (WHERE doc_type = 'purchase'), 0) AS p,
+         count(*) FILTER (WHERE doc_type = 'purchase') AS n_p,
+         coalesce(sum(quantity) FILTER (WHERE doc_type = 'disbursement'), 0) AS d,
+         count(*) FILTER (WHERE doc_type = 'disbursement') AS n_d
+  FROM document_lines GROUP BY item_id
+)
+SELECT i.item_id, i.item_name,
+       CAST(coalesce(m.p, 0) * greatest(coalesce(m.n_d, 0), 1) AS BIGINT) AS purchased_qty,
+       CAST(coalesce(m.d, 0) * greatest(coalesce(m.n_p, 0), 1) AS BIGINT) AS disbursed_qty,
+       i.quantity AS current_stock
+FROM stock_items i LEFT JOIN m USING (item_id)
+WHERE i.is_active
+ORDER BY purchased_qty + disbursed_qty DESC, item_id LIMIT 10
+"""
+
+LAST_PURCHASE_PRICE_SQL = """
+SELECT item_id, last_price, source_doc_id, source_detail_id FROM (
+  SELECT l.item_id, l.price AS last_price, l.doc_id AS source_doc_id, l.detail_id AS source_detail_id,
+         row_number() OVER (PARTITION BY l.item_id ORDER BY d.approved_at DESC, d.doc_id DESC, l.detail_id DESC) AS rn
+  FROM document_lines l JOIN stock_documents d USING (doc_type, doc_id)
+  WHERE l.doc_type = 'purchase' AND d.status = 'approved'
+) WHERE rn = 1
+"""
+
+STOCK_SUFFICIENCY_SQL = """
+WITH dem AS (
+  SELECT l.doc_type, l.doc_id, l.item_id, sum(l.quantity) AS required, min(l.detail_id) AS first_detail
+  FROM document_lines l JOIN stock_documents d USING (doc_type, doc_id)
+  WHERE l.doc_type IN ('disbursement', 'writeoff') AND d.status = 'draft'
+  GROUP BY ALL
+), j AS (
+  SELECT dem.*, coalesce(i.quantity, 0) AS available FROM dem LEFT JOIN stock_items i USING (item_id)
+), s AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_type, doc_id ORDER BY first_detail) AS rn
+  FROM j WHERE required > available
+)
+SELECT k.doc_type, k.doc_id, s.item_id IS NULL AS sufficient, s.item_id AS short_item_id,
+       CAST(s.available AS BIGINT) AS available, CAST(s.required AS BIGINT) AS required
+FROM (SELECT DISTINCT doc_type, doc_id FROM dem) k
+LEFT JOIN s ON s.doc_type = k.doc_type AND s.doc_id = k.doc_id AND s.rn = 1
+"""
+
+STOCK_STATUS_SQL = """
+SELECT item_id, item_name, quantity, reorder_level,
+       CASE WHEN quantity <= 0 THEN 'out' WHEN quantity <= reorder_level THEN 'low' ELSE 'normal' END AS stock_status
+FROM stock_items WHERE is_active
+"""
+
+LOW_STOCK_ALERTS_SQL = f"SELECT * FROM ({STOCK_STATUS_SQL}) WHERE stock_status <> 'normal'"
+
+CATALOG_REPORT_SQL = """
+SELECT item_id AS item_code, item_name, quantity, unit, reorder_level AS minimum_stock_level,
+       CASE WHEN quantity = 0 THEN 'unavailable' ELSE 'available' END AS stock_status
+FROM stock_items WHERE is_active
+"""
+
+STOCK_RANKING_SQL = """
+SELECT item_id AS item_code, item_name, quantity, unit, reorder_level AS minimum_stock_level
+FROM stock_items WHERE is_active
+"""
+
+ACTIVE_ITEMS_SQL = "SELECT * FROM stock_items WHERE is_active"
+
+ACTIVE_SUPPLIERS_SQL = """
+SELECT partner_id AS supplier_id, partner_name AS supplier_name, phone, address
+FROM trade_partners WHERE partner_kind = 'supplier' AND is_active
+"""
+
+ACTIVE_CUSTOMERS_SQL = """
+SELECT partner_id AS customer_id, partner_name AS customer_name, phone, address
+FROM trade_partners WHERE partner_kind = 'customer' AND is_active
+"""
+
+AVAILABLE_ITEMS_SQL = """
+SELECT i.item_id AS item_code, i.item_name, i.quantity, i.unit,
+       (SELECT min(b.expiry_date) FROM item_batches b
+         WHERE b.item_id = i.item_id AND b.quantity > 0 AND b.expiry_date IS NOT NULL) AS nearest_expiry_date,
+       CASE WHEN i.quantity <= i.reorder_level THEN 'low' ELSE 'normal' END AS stock_status
+FROM stock_items i WHERE i.is_active AND i.quantity > 0
+"""
+
+OUT_OF_STOCK_ITEMS_SQL = """
+WITH last AS (
+  SELECT l.item_id, d.doc_date, l.quantity,
+         row_number() OVER (PARTITION BY l.item_id ORDER BY d.doc_date DESC, d.doc_id DESC, l.detail_id) AS rn
+  FROM document_lines l JOIN stock_documents d USING (doc_type, doc_id)
+  WHERE l.doc_type = 'disbursement' AND d.status = 'approved'
+)
+SELECT i.item_id AS item_code, i.item_name, last.doc_date AS last_issue_date,
+       last.quantity AS last_available_quantity, i.reorder_level AS minimum_stock_level
+FROM stock_items i LEFT JOIN last ON last.item_id = i.item_id AND last.rn = 1
+WHERE i.is_active AND i.quantity = 0
+"""
+
+EXPIRY_STATUS_SQL = f"""
+SELECT batch_id, item_id, item_name, batch_number, quantity, expiry_date,
+       CAST(trunc(left_us / 86400000000.0) AS BIGINT) AS days_to_expiry,
+       CASE WHEN left_us < 0 THEN 'expired' WHEN left_us <= 30 * 86400000000::BIGINT THEN 'expiring_soon'
+            ELSE 'valid' END AS expiry_status
+FROM ({_DATED})
+"""
+
+EXPIRY_ALERTS_SQL = f"SELECT * FROM ({EXPIRY_STATUS_SQL}) WHERE expiry_status <> 'valid'"
+
+EXPIRED_BATCHES_SQL = f"""
+SELECT batch_id, item_id AS item_code, item_name, batch_number, expiry_date, quantity,
+       CAST(abs(trunc(left_us / 86400000000.0)) AS BIGINT) AS days_overdue
+FROM ({_DATED}) WHERE left_us < 0
+"""
+
+EXPIRING_SOON_BATCHES_SQL = f"""
+SELECT batch_id, item_id AS item_code, item_name, batch_number, expiry_date, quantity,
+       CAST(trunc(left_us / 86400000000.0) AS BIGINT) AS days_to_expiry
+FROM ({_DATED}) WHERE left_us >= 0 AND left_us <= 30 * 86400000000::BIGINT
+"""
+
+WRITEOFF_PROPOSALS_SQL = f"""
+SELECT batch_id, item_id, item_name, quantity AS qty, 'expired' AS reason FROM ({_DATED}) WHERE left_us < 0
+"""
+
+BATCH_USAGE_SQL = """
+SELECT b.batch_id, b.item_id, b.quantity, CAST(coalesce(sum(c.quantity), 0) AS BIGINT) AS consumed,
+       count(c.consumption_id) AS consumption_count, CAST(b.quantity + coalesce(sum(c.quantity), 0) AS BIGINT) AS received
+FROM item_batches b LEFT JOIN batch_consumptions c USING (batch_id)
+GROUP BY b.batch_id, b.item_id, b.quantity
+"""
+
+STOCK_OUTSIDE_BATCHES_SQL = """
+SELECT i.item_id, i.quantity, CAST(coalesce(sum(b.quantity), 0) AS BIGINT) AS batched,
+       CAST(i.quantity - coalesce(sum(b.quantity), 0) AS BIGINT) AS unbatched,
+       count(*) FILTER (WHERE b.quantity > 0) AS batch_count
+FROM stock_items i LEFT JOIN item_batches b USING (item_id)
+WHERE i.is_active GROUP BY i.item_id, i.quantity
+"""
+
+DRAFT_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM stock_items WHERE is_active) AS items,
+       count(*) FILTER (WHERE doc_type = 'purchase' AND status = 'draft') AS purchases_draft,
+       count(*) FILTER (WHERE doc_type = 'disbursement' AND status = 'draft') AS disbursements_draft,
+       count(*) FILTER (WHERE doc_type = 'writeoff' AND status = 'draft') AS writeoffs_draft
+FROM stock_documents
+"""
+
+STOCK_KPIS_SQL = f"""
+SELECT count(*) AS total_items, count(*) FILTER (WHERE quantity > 0) AS available_items,
+       count(*) FILTER (WHERE quantity = 0) AS out_of_stock_items,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_stock_quantity,
+       (SELECT CAST(coalesce(sum(l.quantity), 0) AS BIGINT) FROM document_lines l
+          JOIN stock_documents d USING (doc_type, doc_id)
+         WHERE l.doc_type = 'disbursement' AND d.status = 'approved') AS total_issued_quantity,
+       (SELECT count(DISTINCT item_id) FROM ({_DATED}) WHERE left_us < 0) AS expired_items,
+       (SELECT count(DISTINCT item_id) FROM ({_DATED})
+         WHERE left_us >= 0 AND left_us <= 30 * 86400000000::BIGINT) AS expiring_soon_items
+FROM stock_items WHERE is_active
+"""
+
+DASHBOARD_SNAPSHOT_SQL = f"""
+SELECT count(*) AS active_items,
+       (SELECT count(*) FROM stock_documents WHERE status = 'draft') AS drafts,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_stock_quantity,
+       count(*) FILTER (WHERE quantity <= 0 OR quantity <= reorder_level) AS low_or_out_items,
+       (SELECT count(*) FROM ({_DATED}) WHERE left_us <= 30 * 86400000000::BIGINT) AS alert_batches,
+       ({WRITEOFF_LOSSES_SQL}) AS writeoff_losses
+FROM stock_items WHERE is_active
+"""
