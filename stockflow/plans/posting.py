@@ -393,7 +393,10 @@ def unapprove_purchases_run(spark: SparkSession, source, as_of=None) -> Posting:
     cand = first.where(~F.col("blocked")).select("seq", "doc_type", "doc_id").join(demand, ["doc_type", "doc_id"])
     decided = admit_serially(cand, stock, ["seq"], [F.col("seq")])
     verdict = decided.groupBy("seq").agg(F.min("accepted").alias("ok")).checkpoint()
-    doc_verdict = first.join(verdict, "seq").select("doc_id", "ok")
+    # A purchase without lines takes no stock: it is reversible unless its batches block it.
+    doc_verdict = first.join(verdict, "seq", "left").select(
+        "doc_id", F.coalesce(F.col("ok"), ~F.col("blocked") & ~F.col("has_lines")).alias("ok")
+    )
     c = c.join(doc_verdict, "doc_id", "left")
     c = c.withColumn(
         "state",
