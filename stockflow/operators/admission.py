@@ -23,16 +23,11 @@ from stockflow.session import checkpoint_dir
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
 
-class AdmissionDidNotSettle(RuntimeError):
-    """Raised instead of returning a partial answer when the round limit is reached."""
-
-
 def admit_serially(
     demand: DataFrame,
     stock: DataFrame,
     doc_keys: list[str],
     order: list[Column],
-    max_rounds: int = 200,
 ) -> DataFrame:
     """Decide each document of ``demand`` as serial approval in ``order`` would.
 
@@ -53,7 +48,7 @@ def admit_serially(
     by_doc = Window.partitionBy(*doc_keys)
     state = F.col("_state")
     req = F.col("required")
-    for _ in range(max_rounds):
+    while True:
         lo = F.coalesce(F.sum(F.when(state == ACCEPTED, req)).over(by_item), F.lit(0))
         hi = F.coalesce(F.sum(F.when(state != REJECTED, req)).over(by_item), F.lit(0))
         step = rows.withColumn("_lo", lo).withColumn("_hi", hi)
@@ -74,4 +69,3 @@ def admit_serially(
                 (state == ACCEPTED).alias("accepted"),
                 (F.col("stock") - lo).alias("available"),
             )
-    raise AdmissionDidNotSettle(f"documents still undecided after {max_rounds} rounds")

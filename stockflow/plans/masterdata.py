@@ -3,21 +3,21 @@
 Each job takes the stored tables and a change-set DataFrame ordered by
 ``seq`` and returns ``(outcomes, new table)``: one outcome row per change
 (accepted, or a reason), and the dimension with the accepted changes merged
-in. Changes apply in seq order; when several touch the same row, the window
-over that row decides what each one sees.
+in. Changes apply in seq order, the last one to a row counting.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.expiry import as_of_timestamp
 from stockflow.functions.text import UNSIGNED_DECIMAL_PATTERN, UNSIGNED_INTEGER_PATTERN, clean_number_text, utrim
 from stockflow.operators.running import dense_ordered_ids
 from stockflow.plans.commands import actor_rights
+from stockflow.plans.posting import audit_rows
 from stockflow.sources.tables import MONEY, SCHEMAS, warehouse
 
 DEFAULT_UNIT = "piece"
@@ -65,8 +65,8 @@ def update_items(spark: SparkSession, source, changes: DataFrame, as_of=None) ->
         F.when(~F.col("_ok_user"), "forbidden")
         .when(F.col("_found").isNull() | ~F.coalesce(F.col("_active_item"), F.lit(False)), "not_found")
         .when(F.coalesce(F.length(name), F.lit(0)) == 0, "blank_name")
-        .when(lvl_given & ~F.coalesce(lvl.rlike(UNSIGNED_INTEGER_PATTERN), F.lit(False)), "bad_number")
-        .when(may_price & price_given & ~F.coalesce(price.rlike(UNSIGNED_DECIMAL_PATTERN), F.lit(False)), "bad_price")
+        .when(lvl_given & ~F.coalesce(lvl.rlike(UNSIGNED_INTEGER_PATTERN) & lvl.try_cast("long").isNotNull(), F.lit(False)), "bad_number")
+        .when(may_price & price_given & ~F.coalesce(price.rlike(UNSIGNED_DECIMAL_PATTERN) & price.try_cast(MONEY).isNotNull(), F.lit(False)), "bad_price")
     )
     c = c.withColumn("reason", reason).select(
         "seq",
@@ -78,9 +78,11 @@ def update_items(spark: SparkSession, source, changes: DataFrame, as_of=None) ->
         F.coalesce(F.nullif(utrim("unit"), F.lit("")), F.lit(DEFAULT_UNIT)).alias("_unit"),
         F.when(may_price, F.coalesce(price.try_cast(MONEY), F.lit(0).cast(MONEY))).alias("_price"),
     )
-    last = Window.partitionBy("item_id").orderBy(F.col("seq").desc())
-    winners = c.where(F.col("reason").isNull()).withColumn("_rn", F.row_number().over(last)).where("_rn = 1")
-    j = items.join(winners.drop("seq", "reason", "_rn"), "item_id", "left")
+    # The price comes from the last edit that was allowed to set one, which may be an earlier edit.
+    fields = F.struct("_name", "_lvl", "_notes", "_unit")
+    winners = c.where(F.col("reason").isNull()).groupBy("item_id").agg(
+        F.max_by(fields, "seq").alias("w"), F.max_by("_price", F.when(F.col("_price").isNotNull(), F.col("seq"))).alias("_price"))
+    j = items.join(winners.select("item_id", "w.*", "_price"), "item_id", "left")
     hit = F.col("_name").isNotNull()
     cols = {
         "item_name": F.when(hit, F.col("_name")).otherwise(F.col("item_name")),
@@ -168,8 +170,6 @@ def add_users(spark: SparkSession, source, changes: DataFrame, as_of=None) -> Me
     taken = users.select("username", F.lit(True).alias("_taken"))
     roles = wh.access_roles.select("role_id", F.lit(True).alias("_role"))
     c = c.join(taken, "username", "left").join(roles, "role_id", "left")
-    first = Window.partitionBy("username").orderBy("seq")
-    c = c.withColumn("_rank", F.row_number().over(first))
 
     def blank(col: str):
         return F.coalesce(F.length(utrim(col)), F.lit(0)) == 0
@@ -178,9 +178,12 @@ def add_users(spark: SparkSession, source, changes: DataFrame, as_of=None) -> Me
         F.when(~F.col("_ok_user") | ~F.coalesce(F.col("can_manage_users"), F.lit(False)), "forbidden")
         .when(blank("username") | blank("full_name") | F.col("role_id").isNull(), "missing_field")
         .when(F.col("_role").isNull(), "unknown_role")
-        .when(F.col("_taken").isNotNull() | (F.col("_rank") > 1), "username_taken")
+        .when(F.col("_taken").isNotNull(), "username_taken")
     )
     c = c.withColumn("reason", reason)
+    # Only requests that could be met compete for a name.
+    first = c.where(F.col("reason").isNull()).groupBy("username").agg(F.min("seq").alias("_first"))
+    c = c.join(first, "username", "left").withColumn("reason", F.when(F.col("seq") > F.col("_first"), F.coalesce("reason", F.lit("username_taken"))).otherwise(F.col("reason")))
     acc = dense_ordered_ids(c.where(F.col("reason").isNull()), ["seq"], _max_id(users, "user_id"), "user_id")
     new = acc.select(
         "user_id", "username", "full_name", "role_id", F.lit(True).alias("is_active"), as_of_timestamp(as_of).alias("created_at")
@@ -220,3 +223,90 @@ def toggle_users(spark: SparkSession, source, changes: DataFrame) -> Merge:
         ]
     )
     return Merge(c.select("seq", "actor_id", "user_id", F.col("reason").isNull().alias("accepted"), "reason"), table)
+
+
+# ------------------------------------------------------------ stored requests
+
+
+def _requests(wh, *kinds: str) -> DataFrame:
+    return wh.master_requests.where(F.col("request_kind").isin(*kinds)).withColumnRenamed("request_id", "seq")
+
+
+def edit_items_requested(spark: SparkSession, source, as_of=None) -> Merge:
+    """Apply the item edits of ``master_requests``."""
+    wh = warehouse(spark, source)
+    return update_items(spark, wh, _requests(wh, "edit_item").withColumnRenamed("name", "item_name"), as_of)
+
+
+def delete_items_requested(spark: SparkSession, source) -> Merge:
+    """Deactivate the items that ``master_requests`` asks to delete."""
+    wh = warehouse(spark, source)
+    return soft_delete_items(spark, wh, _requests(wh, "delete_item"))
+
+
+def add_partners_requested(spark: SparkSession, source) -> Merge:
+    """Add the suppliers and customers of ``master_requests``."""
+    wh = warehouse(spark, source)
+    kind = F.substring_index("request_kind", "_", -1)
+    changes = _requests(wh, "add_supplier", "add_customer").withColumn("partner_kind", kind)
+    return create_partners(spark, wh, changes.withColumnRenamed("name", "partner_name"))
+
+
+def add_users_requested(spark: SparkSession, source, as_of=None) -> Merge:
+    """Add the users of ``master_requests``."""
+    wh = warehouse(spark, source)
+    changes = _requests(wh, "add_user").select("seq", F.col("user_id").alias("actor_id"), F.col("name").alias("username"), "full_name", "role_id")
+    return add_users(spark, wh, changes, as_of)
+
+
+def toggle_users_requested(spark: SparkSession, source) -> Merge:
+    """Flip the users that ``master_requests`` asks to toggle."""
+    wh = warehouse(spark, source)
+    changes = _requests(wh, "toggle_user").select("seq", F.col("user_id").alias("actor_id"), F.col("target_user_id").alias("user_id"))
+    return toggle_users(spark, wh, changes)
+
+
+def item_edit_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Outcome of every requested item edit."""
+    return edit_items_requested(spark, source).outcomes
+
+
+def item_deletion_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Outcome of every requested item deletion."""
+    return delete_items_requested(spark, source).outcomes
+
+
+def partner_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Outcome and new id of every requested supplier and customer."""
+    return add_partners_requested(spark, source).outcomes
+
+
+def new_user_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Outcome and new id of every requested user."""
+    return add_users_requested(spark, source).outcomes
+
+
+def toggle_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Outcome of every requested user toggle."""
+    return toggle_users_requested(spark, source).outcomes
+
+
+def audit_append(spark: SparkSession, source, as_of=None) -> DataFrame:
+    """Audit rows for the accepted item edits, item deletions and new users of ``master_requests``.
+
+    One row per accepted request, numbered in request order after the stored
+    entries; items are named by id and by their name before the run, users by
+    the new username.
+    """
+    wh = warehouse(spark, source)
+    names = wh.stock_items.select("item_id", "item_name")
+
+    def of_items(merge: Merge, action: str) -> DataFrame:
+        return merge.outcomes.where("accepted").join(names, "item_id").select(
+            "seq", F.lit(action).alias("action"), F.lit("item").alias("entity"), F.col("item_id").alias("entity_id"), F.col("item_name").alias("details"))
+
+    users = add_users_requested(spark, wh, as_of).outcomes.where("accepted").select(
+        "seq", F.lit("create_user").alias("action"), F.lit("user").alias("entity"), F.lit(None).cast("long").alias("entity_id"), F.col("username").alias("details"))
+    changes = of_items(edit_items_requested(spark, wh, as_of), "update").unionByName(of_items(delete_items_requested(spark, wh), "delete")).unionByName(users)
+    actors = wh.master_requests.select(F.col("request_id").alias("seq"), "user_id")
+    return audit_rows(wh, changes.join(actors, "seq"), F.col("entity"), as_of)

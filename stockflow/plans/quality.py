@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from stockflow.plans.forms import DEFAULT_UNIT
 from stockflow.sources.tables import (
     AMOUNT,
     PERMISSION_FLAGS,
     SCHEMAS,
     conform_labels,
     empty_table,
+    path_missing,
     read_table,
     table_path,
     warehouse,
@@ -50,9 +52,11 @@ def load_tables(spark: SparkSession, source) -> DataFrame:
 
 # ------------------------------------------------------------ legacy extracts
 
-# Flags forced on the standard roles when an extract predates them:
+# Flags that the standard roles always have after an upgrade:
 # (can_unapprove_invoices, can_approve_writeoffs).
 FORCED_FLAGS = {"manager": (True, True), "storekeeper": (True, False)}
+# Role names as older extracts store them.
+ROLE_LABELS = {"مدير": "manager", "أمين مخزن": "storekeeper"}
 LEGACY_COLUMNS = ("category", "category_id", "category_name")
 
 
@@ -60,7 +64,9 @@ def read_legacy(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read an extract as stored, whatever columns it has; a missing table is empty."""
     try:
         return spark.read.parquet(table_path(base, name))
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not path_missing(exc):
+            raise
         return empty_table(spark, name)
 
 
@@ -76,39 +82,41 @@ def conform(name: str, df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def upgrade_roles(roles: DataFrame, had_flags: bool) -> DataFrame:
-    """Force the two newer flags on the standard roles (only when the extract lacked them)."""
-    if had_flags:
-        return roles
-    unapprove = F.coalesce(
-        F.when(F.col("role_name") == "manager", F.lit(FORCED_FLAGS["manager"][0]))
-        .when(F.col("role_name") == "storekeeper", F.lit(FORCED_FLAGS["storekeeper"][0])),
-        F.col("can_unapprove_invoices"),
-    )
-    writeoffs = F.coalesce(
-        F.when(F.col("role_name") == "manager", F.lit(FORCED_FLAGS["manager"][1]))
-        .when(F.col("role_name") == "storekeeper", F.lit(FORCED_FLAGS["storekeeper"][1])),
-        F.col("can_approve_writeoffs"),
-    )
-    return roles.withColumn("can_unapprove_invoices", unapprove).withColumn("can_approve_writeoffs", writeoffs)
+def upgrade_roles(roles: DataFrame) -> DataFrame:
+    """Force the two newer flags on the standard roles, under their present or their older names."""
+    name = F.col("role_name")
+    for label, code in ROLE_LABELS.items():
+        name = F.when(F.col("role_name") == label, code).otherwise(name)
+    out = roles
+    for place, flag in enumerate(("can_unapprove_invoices", "can_approve_writeoffs")):
+        forced = F.col(flag)
+        for role, flags in FORCED_FLAGS.items():
+            forced = F.when(name == role, F.lit(flags[place])).otherwise(forced)
+        out = out.withColumn(flag, forced)
+    return out.select("role_id", "role_name", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in PERMISSION_FLAGS])
 
 
-def upgrade_legacy_tables(spark: SparkSession, source, table: str = "access_roles") -> DataFrame:
+def upgraded_table(spark: SparkSession, source, table: str) -> DataFrame:
     """One table conformed to the current schema; applying it twice changes nothing.
 
-    Retired category columns are dropped, missing columns added as NULL, and
-    for role extracts without the two newer flags, manager gets both and
-    storekeeper the reversal flag only. Missing tables come back empty.
+    Retired category columns are dropped and missing columns added: NULL, but
+    the default unit for items. Labels become codes, and the standard roles get
+    the flags of ``FORCED_FLAGS``. A missing table is empty.
     """
     raw = read_legacy(spark, str(source), table)
-    df = conform(table, raw)
+    df = conform_labels(table, conform(table, raw))
     if table == "access_roles":
-        had = {"can_unapprove_invoices", "can_approve_writeoffs"} <= set(raw.columns)
-        df = upgrade_roles(df, had)
-        df = df.select("role_id", "role_name", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in PERMISSION_FLAGS])
+        return upgrade_roles(df)
+    if table == "stock_items" and "unit" not in raw.columns:
+        return df.withColumn("unit", F.lit(DEFAULT_UNIT))
     return df
 
 
+def upgrade_legacy_tables(spark: SparkSession, source) -> DataFrame:
+    """The upgraded roles; ``upgraded_table`` gives any other table."""
+    return upgraded_table(spark, source, "access_roles")
+
+
 # ------------------------------------------------------------ constraints
 
 

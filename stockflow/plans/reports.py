@@ -200,14 +200,14 @@ def top_movements(spark: SparkSession, source, k: int = 10, corrected: bool = Fa
 def last_purchase_price(spark: SparkSession, source) -> DataFrame:
     """Each item's price as set by the last approved purchase containing it.
 
-    Purchases count in approval order (approved_at, then doc_id); within the
+    Purchases count in approval order (approved_at, those without one last, then doc_id); within the
     deciding purchase the line with the highest detail_id wins. The invoice
     date plays no part.
     """
     wh = warehouse(spark, source)
     approved = _docs(wh, "purchase", "approved").select("doc_id", "approved_at")
     lines = _lines(wh, "purchase").join(approved, "doc_id")
-    order = F.struct(F.col("approved_at"), F.col("doc_id"), F.col("detail_id"))
+    order = F.struct(F.col("approved_at").isNull(), F.col("approved_at"), F.col("doc_id"), F.col("detail_id"))
     return lines.groupBy("item_id").agg(
         F.max_by(F.struct("price", "doc_id", "detail_id"), order).alias("w")
     ).select(

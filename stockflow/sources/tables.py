@@ -84,6 +84,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "search_requests": _schema(
         ("query_id", _L), ("user_id", _L), ("target", _S), ("query", _S), ("issued_at", _TS),
     ),
+    "draft_edits": _schema(
+        ("edit_id", _L), ("user_id", _L), ("doc_type", _S), ("doc_id", _L), ("submitted_at", _TS), ("partner_id", _S),
+        ("doc_date", _S), ("reason", _S), ("notes", _S),
+        *[(n, T.ArrayType(_S)) for n in ("item_ids", "quantities", "prices", "batch_numbers", "expiry_dates")],
+    ),
+    "master_requests": _schema(
+        ("request_id", _L), ("user_id", _L), ("request_kind", _S), ("submitted_at", _TS), ("item_id", _L),
+        ("target_user_id", _L), ("role_id", _L),
+        *[(n, _S) for n in ("name", "full_name", "reorder_level", "purchase_price", "unit", "notes", "phone", "address")],
+    ),
 }
 
 # Tables whose stored state a posting run reads and may rewrite.
@@ -125,15 +135,20 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
+def path_missing(exc: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at the path, and for no other reason."""
+    return exc.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table with its declared schema; a missing table is empty."""
     schema = SCHEMAS[name]
     try:
         df = spark.read.schema(schema).parquet(table_path(base, name))
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return empty_table(spark, name)
-        raise
+        if not path_missing(exc):
+            raise
+        return empty_table(spark, name)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 

@@ -3,14 +3,14 @@
 Parquet has no multi-table transaction, so each run writes its tables into
 ``<root>/v=<run_id>/<table>.parquet`` and then appends a commit record to
 ``<root>/_commits``. Readers take the newest committed version and never see
-a half-written one. Rerunning a run id overwrites the same version folder,
-so a retry after a lost executor or a stop neither duplicates rows nor
-creates a second version.
+a half-written one. Rerunning a run that stopped before its commit writes the
+same folder again; rerunning a committed one changes nothing.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from stockflow.session import checkpoint_dir
-from stockflow.sources.tables import SCHEMAS, STATE_TABLES, Warehouse, table_path, warehouse
+from stockflow.sources.tables import SCHEMAS, STATE_TABLES, Warehouse, path_missing, table_path, warehouse
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = T.StructType(
@@ -39,21 +39,23 @@ def default_root(spark: SparkSession) -> str:
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{root.rstrip('/')}/{COMMITS}")
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not path_missing(exc):
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def write_version(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str) -> str:
-    """Write every table of the run, then the commit record (last)."""
+    """Write every table of the run, then the commit record (last). A committed run is left as it is."""
     vdir = version_dir(root, run_id)
+    if not committed_runs(spark, root).where(F.col("run_id") == run_id).isEmpty():
+        return vdir
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(table_path(vdir, name))
     record = spark.createDataFrame(
         [(run_id, datetime.now(timezone.utc), sorted(tables))], COMMIT_SCHEMA
     )
-    already = committed_runs(spark, root).where(F.col("run_id") == run_id).limit(1).count() > 0
-    if not already:
-        record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMITS}")
+    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMITS}")
     return vdir
 
 
@@ -70,10 +72,14 @@ def latest_version(spark: SparkSession, root: str, base: str | None = None) -> W
     return fallback.replace(**{k: v for k, v in tables.items() if v is not None})
 
 
-def save_tables(spark: SparkSession, source, root: str | None = None, run_id: str = "initial") -> DataFrame:
-    """Write the six state tables as one committed version; report the rows written per table."""
+def save_tables(spark: SparkSession, source, root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the six state tables as one committed version; report the rows written per table.
+
+    Each call is a run of its own unless it names a ``run_id``.
+    """
     wh = warehouse(spark, source)
     root = root or default_root(spark)
+    run_id = run_id or uuid4().hex
     tables = {name: wh.table(name) for name in STATE_TABLES}
     vdir = write_version(spark, tables, root, run_id)
     counts = [
