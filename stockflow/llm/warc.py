@@ -36,6 +36,24 @@ def write_archive(pages: DataFrame, path: str, date: str, per_file: int = 50_000
     writer.option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", per_file).text(path)
 
 
+def _records(spark: SparkSession, path: str, content: Column) -> DataFrame:
+    """The records of all archive files in a folder with ``content``, a column made of their text ``value``."""
+    lines = spark.read.option("lineSep", VERSION).text(path)
+    field = lambda name: F.regexp_extract(F.substring_index("value", END, 1), rf"(?m)^{name}: <?(?:urn:page:)?([^>\r]*)", 1)
+    part = F.regexp_extract("_metadata.file_name", r"-c(\d+)\.", 1)
+    held = lines.select(
+        F.regexp_extract("_metadata.file_name", r"^(.*?)(?:-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}.*)?$", 1).alias("name"),
+        part.alias("part"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
+        (F.octet_length("value") + len(VERSION)).cast("long").alias("length"),
+        field("WARC-Record-ID").try_cast("long").alias("page_id"), field("WARC-Target-URI").alias("url"), content,
+    )
+    # Files are bounded by their writer, and so is what one window holds.
+    before = Window.partitionBy("name", "part").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
+    sized = held.withColumn("offset", F.sum("length").over(before) - len(VERSION)).where("offset is not null")
+    file = F.concat_ws("/", "name", F.when(F.col("part") != "", F.col("part"))).alias("file")
+    return sized.select(file, "offset", "length", "page_id", "url", held.columns[-1])
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archive files in a folder: file, offset, length, page_id, url, record.
 
@@ -43,26 +61,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     count uncompressed bytes. A payload that holds the version line of the
     format counts as several records; those after the first have no page_id.
     """
-    lines = spark.read.option("lineSep", VERSION).text(path)
-    held = lines.select(
-        F.regexp_extract("_metadata.file_name", r"^(.*?)(?:-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}.*)?$", 1).alias("name"),
-        F.regexp_extract("_metadata.file_name", r"-c(\d+)\.", 1).alias("part"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
-        (F.octet_length("value") + len(VERSION)).cast("long").alias("length"), "value",
-    )
-    # Files are bounded by their writer, and so is what one window holds.
-    before = Window.partitionBy("name", "part").orderBy("block", "row").rowsBetween(Window.unboundedPreceding, -1)
-    sized = held.withColumn("offset", F.sum("length").over(before) - len(VERSION))
-    field = lambda name: F.regexp_extract(F.substring_index("value", END, 1), rf"(?m)^{name}: <?(?:urn:page:)?([^>\r]*)", 1)
-    return sized.where("offset is not null").select(
-        F.concat_ws("/", "name", F.when(F.col("part") != "", F.col("part"))).alias("file"), "offset", "length",
-        field("WARC-Record-ID").try_cast("long").alias("page_id"), field("WARC-Target-URI").alias("url"), F.col("value").alias("record"),
-    )
+    return _records(spark, path, F.col("value").alias("record"))
 
 
-def manifest(records: DataFrame) -> DataFrame:
-    """The leaves of the hash trees: every record's place, length, page and SHA-256."""
-    return records.select("file", "offset", "length", "page_id", "url", F.sha2("record", 256).alias("digest"))
+def manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The leaves of the hash trees: as ``read_records``, but with the record's SHA-256, digest, for the record.
+
+    Records are hashed where they are read, so only digests move between tasks.
+    """
+    return _records(spark, path, F.sha2("value", 256).alias("digest"))
 
 
 def _above(nodes: DataFrame, size: int) -> DataFrame:
@@ -111,4 +118,4 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
 def audit_archives(spark: SparkSession, original: str, replica: str) -> DataFrame:
     """Read two archive folders and return the records in which they differ."""
     ready(spark)
-    return audit(*[manifest(read_records(spark, path)).checkpoint() for path in (original, replica)])
+    return audit(*[manifest(spark, path).checkpoint() for path in (original, replica)])
