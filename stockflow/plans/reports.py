@@ -684,7 +684,7 @@ ORDER BY purchased_qty + disbursed_qty DESC, item_id LIMIT 10
 LAST_PURCHASE_PRICE_SQL = """
 SELECT item_id, last_price, source_doc_id, source_detail_id FROM (
   SELECT l.item_id, l.price AS last_price, l.doc_id AS source_doc_id, l.detail_id AS source_detail_id,
-         row_number() OVER (PARTITION BY l.item_id ORDER BY d.approved_at DESC, d.doc_id DESC, l.detail_id DESC) AS rn
+         row_number() OVER (PARTITION BY l.item_id ORDER BY d.approved_at DESC NULLS FIRST, d.doc_id DESC, l.detail_id DESC) AS rn
   FROM document_lines l JOIN stock_documents d USING (doc_type, doc_id)
   WHERE l.doc_type = 'purchase' AND d.status = 'approved'
 ) WHERE rn = 1
