@@ -15,7 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.operators.running import prefix_sum
+from stockflow.operators.running import day_of, prefix_sum, value_range
+
+# Units per part of an item's line of units; each part is worked on by itself.
+PART = 1 << 20
 
 
 def fefo_order(expiry: str = "expiry_date", tie: str = "batch_id") -> list[Column]:
@@ -23,6 +26,11 @@ def fefo_order(expiry: str = "expiry_date", tie: str = "batch_id") -> list[Colum
     return [F.col(expiry).asc_nulls_last(), F.col(tie).asc()]
 
 
+def fefo_bucket(expiry: str = "expiry_date") -> Column:
+    """Ordered parts of ``fefo_order``."""
+    return day_of(expiry)
+
+
 def allocate(
     supply: DataFrame,
     demand: DataFrame,
@@ -31,18 +39,21 @@ def allocate(
     demand_keys: list[str],
     supply_key: str = "batch_id",
     item: str = "item_id",
+    supply_bucket: Column | None = None,
+    demand_bucket: Column | None = None,
 ) -> DataFrame:
     """Pair supply units with demand units per item in the two given orders.
 
     ``supply`` has ``item``, ``supply_key`` and ``quantity`` (> 0); ``demand``
     has ``item``, the ``demand_keys`` and ``quantity`` (> 0). Returns one row per
     (demand, supply) pair that shares at least one unit, with that ``quantity``.
-    Demand beyond an item's supply gets no row.
+    Demand beyond an item's supply gets no row. The buckets split an item's rows
+    into ordered parts (see ``running``), so that one item is not one task.
     """
-    s = prefix_sum(supply, [item], supply_order, F.col("quantity"), "_end").select(
+    s = prefix_sum(supply, [item], supply_order, F.col("quantity"), "_end", supply_bucket).select(
         item, supply_key, (F.col("_end") - F.col("quantity")).alias("pos"), F.col("_end").alias("s_end")
     )
-    d = prefix_sum(demand, [item], demand_order, F.col("quantity"), "_end").select(
+    d = prefix_sum(demand, [item], demand_order, F.col("quantity"), "_end", demand_bucket).select(
         item,
         F.struct(*demand_keys).alias("_dk"),
         (F.col("_end") - F.col("quantity")).alias("pos"),
@@ -61,14 +72,34 @@ def allocate(
         .groupBy(item, "pos", "cap")
         .agg(F.max("_sk").alias("_sk"), F.max("_dk").alias("_dk"))
     )
-    w = Window.partitionBy(item).orderBy("pos")
+    # The owners of a position are those of the last start points up to it: inside
+    # the same part, or else the last ones of the parts before.
+    points = points.withColumn("_part", value_range("pos", PART))
+    by_item = Window.partitionBy(item).orderBy("_part")
+    before = by_item.rowsBetween(Window.unboundedPreceding, -1)
+    parts = points.groupBy(item, "_part").agg(
+        F.min("pos").alias("_first"),
+        *[F.max_by(k, F.when(F.col(k).isNotNull(), F.col("pos"))).alias(k) for k in ("_sk", "_dk")],
+    ).select(
+        item,
+        "_part",
+        F.last("_sk", ignorenulls=True).over(before).alias("_sk_before"),
+        F.last("_dk", ignorenulls=True).over(before).alias("_dk_before"),
+        F.lead("_first").over(by_item).alias("_first_after"),
+    )
+    w = Window.partitionBy(item, "_part").orderBy("pos")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seg = points.select(
+        "*",
+        F.last("_sk", ignorenulls=True).over(upto).alias("_sk_here"),
+        F.last("_dk", ignorenulls=True).over(upto).alias("_dk_here"),
+        F.lead("pos").over(w).alias("_next_here"),
+    ).join(parts, [item, "_part"]).select(
         item,
         "pos",
-        F.last("_sk", ignorenulls=True).over(upto).alias("_sk"),
-        F.last("_dk", ignorenulls=True).over(upto).alias("_dk"),
-        F.least(F.coalesce(F.lead("pos").over(w), F.col("cap")), F.col("cap")).alias("_next"),
+        F.coalesce("_sk_here", "_sk_before").alias("_sk"),
+        F.coalesce("_dk_here", "_dk_before").alias("_dk"),
+        F.coalesce("_next_here", "_first_after", "cap").alias("_next"),
     )
     draws = (
         seg.where(F.col("_sk").isNotNull() & F.col("_dk").isNotNull())

@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def value_range(column: str, width: int = 1 << 16) -> Column:
+    """Ordered buckets of an integer column, ``width`` values each."""
+    return F.col(column) - F.pmod(F.col(column), F.lit(width))
+
+
+def day_of(column: str) -> Column:
+    """Ordered buckets of a date or time column by day; unknown ones come last."""
+    return F.coalesce(F.to_date(column), F.lit("9999-12-31").cast("date"))
+
+
 def prefix_sum(
     df: DataFrame,
     keys: list[str],
@@ -24,32 +34,42 @@ def prefix_sum(
     bucket: Column | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the rows of the same key up to this row.
+    """Add ``out`` = sum of ``value`` over the rows of the same key up to this row."""
+    return prefix_sums(df, keys, order, {out: value}, bucket, inclusive)
+
+
+def prefix_sums(
+    df: DataFrame,
+    keys: list[str],
+    order: list[Column],
+    values: dict[str, Column],
+    bucket: Column | None = None,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add a running sum per entry of ``values``, over the rows of the same key up to this row.
 
     ``inclusive=False`` leaves out the row itself. With ``bucket`` given, the
-    sum is computed in two levels as described in the module docstring.
+    sums are computed in two levels as described in the module docstring.
     """
     end = Window.currentRow if inclusive else -1
+    zero = F.lit(0)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)))
-
-    b = "__bucket"
-    df = df.withColumn(b, bucket).withColumn("__v", value)
-    inner = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = df.withColumn("__local", F.coalesce(F.sum("__v").over(inner), F.lit(0)))
-    totals = df.groupBy(*keys, b).agg(F.sum("__v").alias("__t"))
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        return df.select("*", *[F.coalesce(F.sum(v).over(w), zero).alias(out) for out, v in values.items()])
+
+    df = df.select("*", bucket.alias("__bucket"), *[v.alias(f"__v_{out}") for out, v in values.items()])
+    inner = Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
+    local = df.select("*", *[F.coalesce(F.sum(f"__v_{out}").over(inner), zero).alias(f"__l_{out}") for out in values])
+    totals = df.groupBy(*keys, "__bucket").agg(*[F.sum(f"__v_{out}").alias(f"__t_{out}") for out in values])
+    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *[F.col(k).alias(f"__o_{k}") for k in keys], F.col(b).alias("__o_b"),
-        F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"),
-    )
-    cond = [local[k].eqNullSafe(offsets[f"__o_{k}"]) for k in keys] + [local[b].eqNullSafe(offsets["__o_b"])]
-    return (
-        local.join(offsets, cond)
-        .withColumn(out, F.col("__local") + F.col("__off"))
-        .drop(b, "__v", "__local", "__off", "__o_b", *[f"__o_{k}" for k in keys])
+        *[F.col(k).alias(f"__o_{k}") for k in [*keys, "__bucket"]],
+        *[F.coalesce(F.sum(f"__t_{out}").over(before), zero).alias(f"__off_{out}") for out in values],
     )
+    cond = [local[k].eqNullSafe(offsets[f"__o_{k}"]) for k in [*keys, "__bucket"]]
+    sums = [(F.col(f"__l_{out}") + F.col(f"__off_{out}")).alias(out) for out in values]
+    kept = [c for c in df.columns if c not in values and c != "__bucket" and c not in {f"__v_{o}" for o in values}]
+    return local.join(offsets, cond).select(*kept, *sums)
 
 
 def dense_ordered_ids(

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.admission import admit_serially
-from stockflow.operators.fefo import allocate, fefo_order
+from stockflow.operators.fefo import allocate, fefo_bucket, fefo_order
+from stockflow.operators.running import day_of
 from stockflow.sources.tables import warehouse
 
 OUTFLOWS = ("disbursement", "writeoff")
@@ -29,7 +30,7 @@ def draft_outflow_demand(wh) -> DataFrame:
         F.col("doc_type").isin(*OUTFLOWS) & (F.col("status") == "draft")
     ).select("doc_type", "doc_id", "created_at")
     per_item = (
-        wh.document_lines.where(F.col("doc_type").isin(*OUTFLOWS))
+        wh.document_lines.join(docs, ["doc_type", "doc_id"], "left_semi")
         .groupBy("doc_type", "doc_id", "item_id")
         .agg(F.sum("quantity").alias("required"), F.min("detail_id").alias("first_detail_id"))
     )
@@ -54,6 +55,8 @@ def fefo_allocate(spark: SparkSession, source) -> DataFrame:
         supply_order=fefo_order(),
         demand_order=entry_order(),
         demand_keys=["doc_type", "doc_id"],
+        supply_bucket=fefo_bucket(),
+        demand_bucket=day_of("created_at"),
     )
 
 
@@ -62,7 +65,7 @@ def admit_in_order(spark: SparkSession, source) -> DataFrame:
     wh = warehouse(spark, source)
     demand = draft_outflow_demand(wh)
     stock = wh.stock_items.select("item_id", F.col("quantity").alias("stock"))
-    decided = admit_serially(demand, stock, ["doc_type", "doc_id"], entry_order())
+    decided = admit_serially(demand, stock, ["doc_type", "doc_id"], entry_order(), day_of("created_at"))
     return decided.groupBy("doc_type", "doc_id").agg(F.min("accepted").alias("accepted"))
 
 

@@ -1,9 +1,10 @@
 """Bulk posting: approve, unapprove and cancel documents from a command table.
 
 Each job applies the commands of one kind in ``seq`` order, exactly as if
-they were applied one at a time, and returns a ``Posting``: one outcome row
-per command (accepted, or the first reason that applies), the new versions
-of the tables it changed, and one audit row per accepted command.
+they were applied one at a time, and returns a ``Run``: one outcome row
+per command (accepted, or the first reason that applies), the table rows it
+changed or removed, and one audit row per accepted command. The functions
+without ``_run`` store it as one version and return the outcomes from there.
 
 Commands on the same document are settled with a window over that document
 (only the first eligible command can change it). Commands that compete for
@@ -13,38 +14,21 @@ admission operator, and outflow draws use the FEFO interval allocation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.expiry import as_of_timestamp
 from stockflow.operators.admission import admit_serially
-from stockflow.operators.fefo import allocate, fefo_order
-from stockflow.operators.running import dense_ordered_ids
+from stockflow.operators.fefo import allocate, fefo_bucket, fefo_order
+from stockflow.operators.running import dense_ordered_ids, prefix_sum, value_range
 from stockflow.plans.commands import with_authorization
 from stockflow.session import checkpoint_dir
-from stockflow.sources.tables import SCHEMAS, Warehouse, warehouse as _warehouse
+from stockflow.sources.tables import SCHEMAS, warehouse as _warehouse
+from stockflow.sources.versions import Run, record_run
 
 OUTFLOWS = ("disbursement", "writeoff")
 
 
-@dataclass
-class Posting:
-    """Outcome of one posting run."""
-
-    outcomes: DataFrame
-    tables: dict[str, DataFrame] = field(default_factory=dict)
-    audit: DataFrame | None = None
-
-    def warehouse(self, before: Warehouse) -> Warehouse:
-        """The warehouse after the run: changed tables replaced, audit rows appended."""
-        changed = dict(self.tables)
-        if self.audit is not None:
-            changed["audit_entries"] = before.audit_entries.unionByName(self.audit)
-        return before.replace(**changed)
-
-
 def warehouse(spark: SparkSession, source) -> Warehouse:
     """The input tables; posting runs also need the shared checkpoint folder."""
     checkpoint_dir(spark)
@@ -76,16 +60,20 @@ def _commands(wh, action: str, doc_types) -> DataFrame:
     return c.select("seq", "user_id", "action", "doc_type", "doc_id")
 
 
-def _with_documents(wh, cmds: DataFrame) -> DataFrame:
+def _lines_of(wh, documents: DataFrame) -> DataFrame:
+    """The lines of some documents, picked before anything is summed."""
+    return wh.document_lines.join(documents.select("doc_type", "doc_id"), ["doc_type", "doc_id"], "left_semi")
+
+
+def _with_documents(wh, cmds: DataFrame, lines: bool = True) -> DataFrame:
     docs = wh.stock_documents.select(
         "doc_type", "doc_id", "status", "doc_number", "doc_date", F.lit(True).alias("found")
     )
-    has_lines = wh.document_lines.select("doc_type", "doc_id").distinct().withColumn("has_lines", F.lit(True))
-    return (
-        cmds.join(docs, ["doc_type", "doc_id"], "left")
-        .join(has_lines, ["doc_type", "doc_id"], "left")
-        .fillna(False, ["found", "has_lines"])
-    )
+    c = cmds.join(docs, ["doc_type", "doc_id"], "left")
+    if lines:
+        has_lines = _lines_of(wh, cmds).select("doc_type", "doc_id").distinct().withColumn("has_lines", F.lit(True))
+        c = c.join(has_lines, ["doc_type", "doc_id"], "left").fillna(False, ["has_lines"])
+    return c.fillna(False, ["found"])
 
 
 def _eligible_rank(c: DataFrame) -> DataFrame:
@@ -95,61 +83,50 @@ def _eligible_rank(c: DataFrame) -> DataFrame:
     return c.withColumn("eligible", eligible).withColumn("rank", F.sum(eligible.cast("int")).over(w))
 
 
-def _demand(wh, doc_types) -> DataFrame:
+def _demand(wh, documents: DataFrame) -> DataFrame:
+    """What ``documents`` need of each item."""
     return (
-        wh.document_lines.where(F.col("doc_type").isin(*doc_types))
+        _lines_of(wh, documents)
         .groupBy("doc_type", "doc_id", "item_id")
         .agg(F.sum("quantity").alias("required"), F.min("detail_id").alias("first_detail_id"))
     )
 
 
+def _with(df: DataFrame, name: str, **new: Column) -> DataFrame:
+    """Rows of table ``name`` with some columns replaced."""
+    return df.select(*[new[c].alias(c) if c in new else F.col(c) for c in SCHEMAS[name].fieldNames()])
+
+
 def _stamp_documents(wh, accepted: DataFrame, status: str, approve: bool, as_of) -> DataFrame:
-    """New document table: accepted documents get ``status`` and approval stamps set or cleared."""
-    hit = accepted.select("doc_type", "doc_id", F.col("user_id").alias("_by"), F.lit(True).alias("_hit"))
-    d = wh.stock_documents.join(hit, ["doc_type", "doc_id"], "left")
-    h = F.coalesce(F.col("_hit"), F.lit(False))
-    if approve:
-        by, at = F.col("_by"), as_of_timestamp(as_of)
-    else:
-        by, at = F.lit(None).cast("long"), F.lit(None).cast("timestamp")
-    return d.select(
-        *[
-            F.when(h, F.lit(status)).otherwise(F.col("status")).alias("status")
-            if c == "status"
-            else F.when(h, by).otherwise(F.col("approved_by")).alias("approved_by")
-            if c == "approved_by"
-            else F.when(h, at).otherwise(F.col("approved_at")).alias("approved_at")
-            if c == "approved_at"
-            else F.col(c)
-            for c in SCHEMAS["stock_documents"].fieldNames()
-        ]
+    """The accepted documents with ``status`` and their approval stamps set or cleared."""
+    hit = accepted.select("doc_type", "doc_id", F.col("user_id").alias("_by"))
+    return _with(
+        wh.stock_documents.join(hit, ["doc_type", "doc_id"]), "stock_documents", status=F.lit(status),
+        approved_by=F.col("_by") if approve else F.lit(None).cast("long"),
+        approved_at=as_of_timestamp(as_of) if approve else F.lit(None).cast("timestamp"),
     )
 
 
 def _shift_items(wh, delta: DataFrame, as_of, price: DataFrame | None = None) -> DataFrame:
-    """New item table: quantity += delta; optional new price; changed rows get updated_at = as_of."""
-    d = delta.groupBy("item_id").agg(F.sum("delta").alias("_d"))
-    items = wh.stock_items.join(d, "item_id", "left")
+    """The items in ``delta`` with quantity += delta, an optional new price and updated_at = as_of."""
+    items = wh.stock_items.join(delta.groupBy("item_id").agg(F.sum("delta").alias("_d")), "item_id")
+    new = {"quantity": F.col("quantity") + F.col("_d"), "updated_at": as_of_timestamp(as_of)}
     if price is not None:
-        items = items.join(price.select("item_id", F.col("price").alias("_p"), F.lit(True).alias("_ph")), "item_id", "left")
-    changed = F.col("_d").isNotNull()
-    cols = []
-    for c in SCHEMAS["stock_items"].fieldNames():
-        if c == "quantity":
-            cols.append((F.col("quantity") + F.coalesce(F.col("_d"), F.lit(0))).alias(c))
-        elif c == "purchase_price" and price is not None:
-            cols.append(F.when(F.col("_ph").isNotNull(), F.col("_p")).otherwise(F.col(c)).alias(c))
-        elif c == "updated_at":
-            cols.append(F.when(changed, as_of_timestamp(as_of)).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return items.select(*cols)
+        items = items.join(price.select("item_id", F.col("price").alias("_p")), "item_id")
+        new["purchase_price"] = F.col("_p")
+    return _with(items, "stock_items", **new)
+
+
+def _shift_batches(wh, delta: DataFrame) -> DataFrame:
+    """The batches in ``delta`` (batch_id, delta) with quantity += delta."""
+    moved = delta.groupBy("batch_id").agg(F.sum("delta").alias("_d"))
+    return _with(wh.item_batches.join(moved, "batch_id"), "item_batches", quantity=F.col("quantity") + F.col("_d"))
 
 
 # ------------------------------------------------------------ approve purchases
 
 
-def approve_purchases_run(spark: SparkSession, source, as_of=None) -> Posting:
+def approve_purchases_run(spark: SparkSession, source, as_of=None) -> Run:
     """Approve purchases: raise balances, set last prices, create batches, stamp approval."""
     wh = warehouse(spark, source)
     c = with_authorization(wh, _commands(wh, "approve", ["purchase"]))
@@ -182,11 +159,12 @@ def approve_purchases_run(spark: SparkSession, source, as_of=None) -> Posting:
         F.col("doc_id").alias("source_invoice_id"),
         F.lit(None).cast("string").alias("notes"),
     )
-    tables = {
+    changed = {
         "stock_items": _shift_items(wh, delta, as_of, price),
-        "item_batches": wh.item_batches.unionByName(new_batches),
+        "item_batches": new_batches,
         "stock_documents": _stamp_documents(wh, acc, "approved", True, as_of),
     }
+    removed = {}
     audit = audit_rows(
         wh,
         acc.select("seq", "user_id", "action", F.col("doc_id").alias("entity_id"), F.col("doc_number").alias("details")),
@@ -194,12 +172,12 @@ def approve_purchases_run(spark: SparkSession, source, as_of=None) -> Posting:
         as_of,
     )
     outcomes = c.select("seq", "doc_id", F.col("reason").isNull().alias("accepted"), "reason")
-    return Posting(outcomes, tables, audit)
+    return Run(outcomes, changed, removed, audit)
 
 
-def approve_purchases(spark: SparkSession, source, as_of=None) -> DataFrame:
+def approve_purchases(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per purchase-approval command (seq order semantics)."""
-    return approve_purchases_run(spark, source, as_of).outcomes
+    return record_run(spark, approve_purchases_run(spark, source, as_of), root, run_id)
 
 
 # ------------------------------------------------------------ stock probes
@@ -216,10 +194,8 @@ def _short_at(stock: DataFrame, taken: DataFrame, probes: DataFrame) -> DataFram
     rows = taken.select("seq", "item_id", "take", *[F.lit(None).cast("long").alias(c) for c in ("required", "first_detail_id")]).unionByName(
         probes.select("seq", "item_id", F.lit(0).cast("long").alias("take"), "required", "first_detail_id")
     )
-    w = Window.partitionBy("item_id").orderBy("seq", F.col("required").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    rows = rows.withColumn("_before", F.coalesce(F.sum("take").over(w), F.lit(0)))
+    order = [F.col("seq"), F.col("required").asc_nulls_first()]
+    rows = prefix_sum(rows, ["item_id"], order, F.col("take"), "_before", value_range("seq"), inclusive=False)
     p = rows.where(F.col("required").isNotNull()).join(stock, "item_id", "left")
     avail = F.coalesce(F.col("stock"), F.lit(0)) - F.col("_before")
     p = p.withColumn("available", avail)
@@ -232,7 +208,7 @@ def _short_at(stock: DataFrame, taken: DataFrame, probes: DataFrame) -> DataFram
 # ------------------------------------------------------------ approve outflows
 
 
-def approve_outflows_run(spark: SparkSession, source, as_of=None) -> Posting:
+def approve_outflows_run(spark: SparkSession, source, as_of=None) -> Run:
     """Approve disbursements and write-offs: check stock, lower balances, draw batches FEFO."""
     wh = warehouse(spark, source)
     c = with_authorization(wh, _commands(wh, "approve", OUTFLOWS))
@@ -244,12 +220,12 @@ def approve_outflows_run(spark: SparkSession, source, as_of=None) -> Posting:
         .when(~F.col("has_lines"), "no_lines")
     )
     c = c.withColumn("pre", pre).checkpoint()
-    demand = _demand(wh, OUTFLOWS)
+    demand = _demand(wh, c.where(F.col("pre").isNull()))
     stock = wh.stock_items.select("item_id", F.col("quantity").alias("stock"))
 
     first = c.where(F.col("pre").isNull() & (F.col("rank") == 1)).select("seq", "doc_type", "doc_id", "user_id")
     cand = first.join(demand, ["doc_type", "doc_id"])
-    decided = admit_serially(cand, stock, ["seq"], [F.col("seq")])
+    decided = admit_serially(cand, stock, ["seq"], [F.col("seq")], value_range("seq"))
     verdict = decided.groupBy("seq").agg(F.min("accepted").alias("ok")).checkpoint()
 
     doc_verdict = first.join(verdict, "seq").select("doc_type", "doc_id", "ok")
@@ -284,42 +260,37 @@ def approve_outflows_run(spark: SparkSession, source, as_of=None) -> Posting:
 
     acc = c.where(F.col("state") == "accepted")
     acc_demand = decided.where("accepted").select("seq", "doc_type", "doc_id", "item_id", F.col("required").alias("quantity"))
-    batches = wh.item_batches
     draws = allocate(
-        batches.where(F.col("quantity") > 0).select("item_id", "batch_id", "expiry_date", "quantity"),
+        wh.item_batches.where(F.col("quantity") > 0).select("item_id", "batch_id", "expiry_date", "quantity"),
         acc_demand,
         supply_order=fefo_order(),
         demand_order=[F.col("seq")],
         demand_keys=["seq", "doc_type", "doc_id"],
+        supply_bucket=fefo_bucket(),
+        demand_bucket=value_range("seq"),
     ).checkpoint()
     consumptions = dense_ordered_ids(
         draws, ["seq", "batch_id"], _max_id(wh.batch_consumptions, "consumption_id"), "consumption_id"
     ).select("consumption_id", "doc_type", "doc_id", "batch_id", "quantity")
-    per_batch = draws.groupBy("batch_id").agg(F.sum("quantity").alias("_drawn"))
-    new_batches = batches.join(per_batch, "batch_id", "left").select(
-        *[
-            (F.col("quantity") - F.coalesce(F.col("_drawn"), F.lit(0))).alias("quantity") if f == "quantity" else F.col(f)
-            for f in SCHEMAS["item_batches"].fieldNames()
-        ]
-    )
-    tables = {
+    changed = {
         "stock_items": _shift_items(wh, acc_demand.select("item_id", (-F.col("quantity")).alias("delta")), as_of),
-        "item_batches": new_batches,
-        "batch_consumptions": wh.batch_consumptions.unionByName(consumptions),
+        "item_batches": _shift_batches(wh, draws.select("batch_id", (-F.col("quantity")).alias("delta"))),
+        "batch_consumptions": consumptions,
         "stock_documents": _stamp_documents(wh, acc, "approved", True, as_of),
     }
+    removed = {}
     audit = audit_rows(
         wh,
         acc.select("seq", "user_id", "action", "doc_type", F.col("doc_id").alias("entity_id"), F.col("doc_number").alias("details")),
         F.col("doc_type"),
         as_of,
     )
-    return Posting(outcomes, tables, audit)
+    return Run(outcomes, changed, removed, audit)
 
 
-def approve_outflows(spark: SparkSession, source, as_of=None) -> DataFrame:
+def approve_outflows(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per disbursement or write-off approval command, in seq order."""
-    return approve_outflows_run(spark, source, as_of).outcomes
+    return record_run(spark, approve_outflows_run(spark, source, as_of), root, run_id)
 
 
 # ------------------------------------------------------------ purchase reversal
@@ -360,8 +331,9 @@ def reversal_blockers(wh) -> DataFrame:
 def purchase_reversal_check(spark: SparkSession, source) -> DataFrame:
     """Each approved purchase judged alone: could it be unapproved now, and if not, why."""
     wh = warehouse(spark, source)
-    docs = wh.stock_documents.where((F.col("doc_type") == "purchase") & (F.col("status") == "approved")).select("doc_id")
-    demand = _demand(wh, ["purchase"]).join(docs, "doc_id", "left_semi")
+    approved = wh.stock_documents.where((F.col("doc_type") == "purchase") & (F.col("status") == "approved"))
+    docs = approved.select("doc_id")
+    demand = _demand(wh, approved)
     stock = wh.stock_items.select("item_id", F.col("quantity").alias("stock"))
     short = (
         demand.join(stock, "item_id", "left")
@@ -375,7 +347,7 @@ def purchase_reversal_check(spark: SparkSession, source) -> DataFrame:
     return j.select("doc_id", reason.isNull().alias("reversible"), reason.alias("reason"))
 
 
-def unapprove_purchases_run(spark: SparkSession, source, as_of=None) -> Posting:
+def unapprove_purchases_run(spark: SparkSession, source, as_of=None) -> Run:
     """Reverse approved purchases when stock and batches allow; delete their batches."""
     wh = warehouse(spark, source)
     c = with_authorization(wh, _commands(wh, "unapprove", ["purchase"]))
@@ -387,11 +359,11 @@ def unapprove_purchases_run(spark: SparkSession, source, as_of=None) -> Posting:
         .when(F.col("status") != "approved", "not_approved")
     )
     c = c.withColumn("pre", pre).checkpoint()
-    demand = _demand(wh, ["purchase"])
+    demand = _demand(wh, c.where(F.col("pre").isNull()))
     stock = wh.stock_items.select("item_id", F.col("quantity").alias("stock"))
     first = c.where(F.col("pre").isNull() & (F.col("rank") == 1))
     cand = first.where(~F.col("blocked")).select("seq", "doc_type", "doc_id").join(demand, ["doc_type", "doc_id"])
-    decided = admit_serially(cand, stock, ["seq"], [F.col("seq")])
+    decided = admit_serially(cand, stock, ["seq"], [F.col("seq")], value_range("seq"))
     verdict = decided.groupBy("seq").agg(F.min("accepted").alias("ok")).checkpoint()
     # A purchase without lines takes no stock: it is reversible unless its batches block it.
     doc_verdict = first.join(verdict, "seq", "left").select(
@@ -419,26 +391,24 @@ def unapprove_purchases_run(spark: SparkSession, source, as_of=None) -> Posting:
 
     acc = c.where(F.col("state") == "accepted")
     acc_demand = decided.where("accepted").select("item_id", (-F.col("required")).alias("delta"))
-    gone = acc.select(F.col("doc_id").alias("source_invoice_id"))
-    tables = {
+    changed = {
         "stock_items": _shift_items(wh, acc_demand, as_of),
-        "item_batches": wh.item_batches.join(gone, "source_invoice_id", "left_anti").select(
-            *SCHEMAS["item_batches"].fieldNames()
-        ),
         "stock_documents": _stamp_documents(wh, acc, "draft", False, as_of),
     }
+    gone = acc.select(F.col("doc_id").alias("source_invoice_id"))
+    removed = {"item_batches": wh.item_batches.join(gone, "source_invoice_id", "left_semi")}
     audit = audit_rows(
         wh,
         acc.select("seq", "user_id", "action", F.col("doc_id").alias("entity_id"), F.col("doc_number").alias("details")),
         F.lit("purchase"),
         as_of,
     )
-    return Posting(outcomes, tables, audit)
+    return Run(outcomes, changed, removed, audit)
 
 
-def unapprove_purchases(spark: SparkSession, source, as_of=None) -> DataFrame:
+def unapprove_purchases(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per purchase-reversal command, in seq order."""
-    return unapprove_purchases_run(spark, source, as_of).outcomes
+    return record_run(spark, unapprove_purchases_run(spark, source, as_of), root, run_id)
 
 
 # ------------------------------------------------------------ disbursement reversal
@@ -465,7 +435,7 @@ def restore_consumptions(spark: SparkSession, source) -> DataFrame:
     )
 
 
-def unapprove_disbursements_run(spark: SparkSession, source, as_of=None) -> Posting:
+def unapprove_disbursements_run(spark: SparkSession, source, as_of=None) -> Run:
     """Reverse approved disbursements: stock back to items and to the exact batches drawn."""
     wh = warehouse(spark, source)
     c = with_authorization(wh, _commands(wh, "unapprove", ["disbursement"]))
@@ -480,21 +450,13 @@ def unapprove_disbursements_run(spark: SparkSession, source, as_of=None) -> Post
     acc_docs = acc.select("doc_type", "doc_id", "seq")
     cons = wh.batch_consumptions.join(acc_docs, ["doc_type", "doc_id"])
     returned = cons.groupBy("seq").agg(F.sum("quantity").alias("returned"))
-    per_batch = cons.groupBy("batch_id").agg(F.sum("quantity").alias("_back"))
     lines = wh.document_lines.join(acc_docs, ["doc_type", "doc_id"]).select("item_id", F.col("quantity").alias("delta"))
-    tables = {
+    changed = {
         "stock_items": _shift_items(wh, lines, as_of),
-        "item_batches": wh.item_batches.join(per_batch, "batch_id", "left").select(
-            *[
-                (F.col("quantity") + F.coalesce(F.col("_back"), F.lit(0))).alias("quantity") if f == "quantity" else F.col(f)
-                for f in SCHEMAS["item_batches"].fieldNames()
-            ]
-        ),
-        "batch_consumptions": wh.batch_consumptions.join(acc_docs.drop("seq"), ["doc_type", "doc_id"], "left_anti").select(
-            *SCHEMAS["batch_consumptions"].fieldNames()
-        ),
+        "item_batches": _shift_batches(wh, cons.select("batch_id", F.col("quantity").alias("delta"))),
         "stock_documents": _stamp_documents(wh, acc, "draft", False, as_of),
     }
+    removed = {"batch_consumptions": cons}
     audit = audit_rows(
         wh,
         acc.select("seq", "user_id", "action", F.col("doc_id").alias("entity_id"), F.col("doc_number").alias("details")),
@@ -508,23 +470,23 @@ def unapprove_disbursements_run(spark: SparkSession, source, as_of=None) -> Post
         "reason",
         F.coalesce(F.col("returned"), F.lit(0)).cast("long").alias("returned_to_batches"),
     )
-    return Posting(outcomes, tables, audit)
+    return Run(outcomes, changed, removed, audit)
 
 
-def unapprove_disbursements(spark: SparkSession, source, as_of=None) -> DataFrame:
+def unapprove_disbursements(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per disbursement-reversal command, in seq order."""
-    return unapprove_disbursements_run(spark, source, as_of).outcomes
+    return record_run(spark, unapprove_disbursements_run(spark, source, as_of), root, run_id)
 
 
 # ------------------------------------------------------------ cancel
 
 
-def cancel_drafts_run(spark: SparkSession, source, as_of=None) -> Posting:
+def cancel_drafts_run(spark: SparkSession, source, as_of=None) -> Run:
     """Cancel draft documents of any family; stock and lines are untouched."""
     wh = warehouse(spark, source)
     cmds = wh.posting_commands.where(F.col("action") == "cancel").select("seq", "user_id", "action", "doc_type", "doc_id")
     c = with_authorization(wh, cmds, needs_role=False)
-    c = _eligible_rank(_with_documents(wh, c))
+    c = _eligible_rank(_with_documents(wh, c, lines=False))
     reason = (
         F.when(~F.col("allowed"), "forbidden")
         .when(~F.col("found"), "not_found")
@@ -532,7 +494,7 @@ def cancel_drafts_run(spark: SparkSession, source, as_of=None) -> Posting:
     )
     c = c.withColumn("reason", reason).checkpoint()
     acc = c.where(F.col("reason").isNull())
-    tables = {"stock_documents": _stamp_documents(wh, acc.drop("status"), "cancelled", False, as_of)}
+    changed, removed = {"stock_documents": _stamp_documents(wh, acc, "cancelled", False, as_of)}, {}
     audit = audit_rows(
         wh,
         acc.select("seq", "user_id", "action", "doc_type", F.col("doc_id").alias("entity_id"), F.col("doc_number").alias("details")),
@@ -540,12 +502,12 @@ def cancel_drafts_run(spark: SparkSession, source, as_of=None) -> Posting:
         as_of,
     )
     outcomes = c.select("seq", "doc_type", "doc_id", F.col("reason").isNull().alias("accepted"), "reason")
-    return Posting(outcomes, tables, audit)
+    return Run(outcomes, changed, removed, audit)
 
 
-def cancel_drafts(spark: SparkSession, source, as_of=None) -> DataFrame:
+def cancel_drafts(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per cancel command, in seq order."""
-    return cancel_drafts_run(spark, source, as_of).outcomes
+    return record_run(spark, cancel_drafts_run(spark, source, as_of), root, run_id)
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB, tables as views)

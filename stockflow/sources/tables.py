@@ -101,6 +101,17 @@ STATE_TABLES = [
     "stock_items", "item_batches", "stock_documents", "document_lines", "batch_consumptions", "audit_entries",
 ]
 
+# What identifies a row of the tables that runs change.
+KEYS = {
+    "stock_items": ["item_id"],
+    "item_batches": ["batch_id"],
+    "trade_partners": ["partner_kind", "partner_id"],
+    "stock_documents": ["doc_type", "doc_id"],
+    "document_lines": ["doc_type", "detail_id"],
+    "batch_consumptions": ["consumption_id"],
+    "audit_entries": ["log_id"],
+}
+
 # Arabic labels as typed in older extracts, mapped to the codes the tables use.
 STATUS_LABELS = {"مسودة": "draft", "معتمدة": "approved", "ملغاة": "cancelled"}
 DOC_TYPE_LABELS = {"شراء": "purchase", "صرف": "disbursement", "إعدام": "writeoff"}

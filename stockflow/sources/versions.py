@@ -1,30 +1,73 @@
-"""Versioned table sets: a posting run writes all its tables as one version.
-
-Parquet has no multi-table transaction, so each run writes its tables into
-``<root>/v=<run_id>/<table>.parquet`` and then appends a commit record to
-``<root>/_commits``. Readers take the newest committed version and never see
-a half-written one. Rerunning a run that stopped before its commit writes the
-same folder again; rerunning a committed one changes nothing.
+"""Versioned table sets: whatever a run changes becomes visible at once.
+
+Parquet has no multi-table transaction, so a run writes into its own folder
+``<root>/v=<run_id>`` and then appends a commit record to ``<root>/_commits``.
+Readers look at committed runs only and never see a half-written one. Rerunning
+a run that stopped before its commit writes the same folder again; rerunning a
+committed one changes nothing.
+
+A posting or form run stores only the rows that it changed, added or removed,
+so its cost follows its commands and not the size of the tables. Readers lay
+these rows over the tables they were made from; ``save_tables`` writes whole
+tables, which later changes then build on.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from stockflow.session import checkpoint_dir
-from stockflow.sources.tables import SCHEMAS, STATE_TABLES, Warehouse, path_missing, table_path, warehouse
+from stockflow.sources.tables import KEYS, SCHEMAS, STATE_TABLES, Warehouse, path_missing, table_path, warehouse
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = T.StructType(
     [T.StructField("run_id", T.StringType()), T.StructField("committed_at", T.TimestampType()),
-     T.StructField("tables", T.ArrayType(T.StringType()))]
+     T.StructField("tables", T.ArrayType(T.StringType())), T.StructField("changes", T.ArrayType(T.StringType()))]
 )
+REMOVED = "_removed"
+
+
+def overlay(table: DataFrame, changes: DataFrame, name: str) -> DataFrame:
+    """``table`` with the rows of ``changes`` in place of those with the same key."""
+    kept = table.join(changes.select(*KEYS[name]).distinct(), KEYS[name], "left_anti").select(*table.columns)
+    return kept.unionByName(changes.where(~F.col(REMOVED)).select(*table.columns))
+
+
+@dataclass
+class Run:
+    """What one run decided and changed.
+
+    ``changed`` holds new and changed rows per table, ``removed`` the keys of
+    rows that are gone, ``audit`` the audit rows to append.
+    """
+
+    outcomes: DataFrame
+    changed: dict[str, DataFrame] = field(default_factory=dict)
+    removed: dict[str, DataFrame] = field(default_factory=dict)
+    audit: DataFrame | None = None
+
+    def changes(self) -> dict[str, DataFrame]:
+        """Per table, its changed rows and removed keys, told apart by a flag."""
+        out = {n: rows.select(*SCHEMAS[n].fieldNames(), F.lit(False).alias(REMOVED)) for n, rows in self.changed.items()}
+        for name, keys in self.removed.items():
+            gone = keys.select(*KEYS[name], F.lit(True).alias(REMOVED))
+            blank = [F.col(f.name) if f.name in KEYS[name] else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]
+            gone = gone.select(*blank, REMOVED)
+            out[name] = out[name].unionByName(gone) if name in out else gone
+        if self.audit is not None:
+            out["audit_entries"] = self.audit.withColumn(REMOVED, F.lit(False))
+        return out
+
+    def warehouse(self, before: Warehouse) -> Warehouse:
+        """The tables after the run."""
+        return before.replace(**{n: overlay(before.table(n), rows, n) for n, rows in self.changes().items()})
 
 
 def version_dir(root: str, run_id: str) -> str:
@@ -45,31 +88,78 @@ def committed_runs(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def write_version(spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str) -> str:
-    """Write every table of the run, then the commit record (last). A committed run is left as it is."""
+def is_committed(spark: SparkSession, root: str, run_id: str) -> bool:
+    return not committed_runs(spark, root).where(F.col("run_id") == run_id).isEmpty()
+
+
+def write_version(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str, changes: dict[str, DataFrame] | None = None
+) -> str:
+    """Write whole tables and changes of others, then the commit record. A committed run is left as it is."""
     vdir = version_dir(root, run_id)
-    if not committed_runs(spark, root).where(F.col("run_id") == run_id).isEmpty():
+    if is_committed(spark, root, run_id):
         return vdir
+    changes = changes or {}
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(table_path(vdir, name))
-    record = spark.createDataFrame(
-        [(run_id, datetime.now(timezone.utc), sorted(tables))], COMMIT_SCHEMA
-    )
+    for name, df in changes.items():
+        df.write.mode("overwrite").parquet(table_path(f"{vdir}/changes", name))
+    record = spark.createDataFrame([(run_id, datetime.now(timezone.utc), sorted(tables), sorted(changes))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMITS}")
     return vdir
 
 
+def record_run(spark: SparkSession, run: Run, root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write a run's changes, outcomes and rejections as one version; return the outcomes read from it.
+
+    Each call is a run of its own unless it names a ``run_id``.
+    """
+    checkpoint_dir(spark)
+    root = root or default_root(spark)
+    run_id = run_id or uuid4().hex
+    if not is_committed(spark, root, run_id):
+        outcomes = run.outcomes.checkpoint()
+        logs = {"outcomes": outcomes, "rejections": outcomes.where(~F.col("accepted"))}
+        write_version(spark, logs, root, run_id, run.changes())
+    return spark.read.schema(run.outcomes.schema).parquet(table_path(version_dir(root, run_id), "outcomes"))
+
+
+def committed_rows(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """The rows of one file set in all committed versions, with ``committed_at``."""
+    root = root.rstrip("/")
+    runs = committed_runs(spark, root).select(F.col("run_id").alias("v"), "committed_at")
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("v", T.StringType())])).option("basePath", root)
+    return rows.parquet(table_path(f"{root}/v=*", name)).join(runs, "v").drop("v")
+
+
 def latest_version(spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
-    """The newest committed version; tables it did not write come from ``base``."""
-    runs = committed_runs(spark, root).orderBy(F.col("committed_at").desc()).limit(1).collect()
-    if not runs:
-        return warehouse(spark, base) if base else Warehouse(spark, None)
-    vdir = version_dir(root, runs[0].run_id)
-    fallback = warehouse(spark, base) if base else Warehouse(spark, None)
+    """The tables as the committed runs left them; ``base`` holds those from before the first run.
+
+    A table is its last whole copy, or that of ``base``, under all changes
+    committed since. Of several changes to one row, the last counts.
+    """
+    start = warehouse(spark, base) if base else Warehouse(spark, None)
+    runs = committed_runs(spark, root)
+    whole = runs.select("run_id", "committed_at", F.explode("tables").alias("name"))
+    whole = whole.groupBy("name").agg(F.max_by("run_id", "committed_at").alias("run_id"), F.max("committed_at").alias("at"))
+    touched = runs.select(F.explode("changes").alias("name")).distinct()
     tables = {}
-    for name in runs[0].tables:
-        tables[name] = spark.read.schema(SCHEMAS[name]).parquet(table_path(vdir, name)) if name in SCHEMAS else None
-    return fallback.replace(**{k: v for k, v in tables.items() if v is not None})
+    for name, run_id, at, changed in whole.join(touched.withColumn("changed", F.lit(True)), "name", "full").collect():
+        if name not in SCHEMAS:
+            continue
+        table = start.table(name)
+        if run_id is not None:
+            table = spark.read.schema(SCHEMAS[name]).parquet(table_path(version_dir(root, run_id), name))
+        if changed:
+            stored = T.StructType([*SCHEMAS[name].fields, T.StructField(REMOVED, T.BooleanType())])
+            rows = committed_rows(spark, root, f"changes/{name}", stored)
+            if at is not None:
+                rows = rows.where(F.col("committed_at") > F.lit(at))
+            last = F.max("committed_at").over(Window.partitionBy(*KEYS[name]))
+            rows = rows.withColumn("_last", last).where(F.col("committed_at") == F.col("_last"))
+            table = overlay(table, rows, name)
+        tables[name] = table
+    return start.replace(**tables)
 
 
 def save_tables(spark: SparkSession, source, root: str | None = None, run_id: str | None = None) -> DataFrame:

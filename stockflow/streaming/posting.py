@@ -1,40 +1,33 @@
 """Streaming posting: each micro-batch of commands is one posting run and one version.
 
 Commands arrive as files in seq order. A micro-batch is applied with the
-mixed-action posting run to the tables left by the previous micro-batch
-(version ``posting-<n-1>``, or the stored tables before the first) and
-written as version ``posting-<n>`` with its outcomes, commit record last.
-Replaying a micro-batch after a restart rebuilds the same version from the
-same predecessor, so a retry changes nothing.
+mixed-action posting run to the tables left by the previous micro-batch, and
+its changed rows and outcomes become version ``posting-<n>``, commit record
+last. A micro-batch that is replayed after a restart is skipped if its version
+is committed, and otherwise rebuilt from the same predecessor.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from stockflow.plans.posting_run import post_command_batch_run
-from stockflow.sources.tables import SCHEMAS, table_path, warehouse
-from stockflow.sources.versions import committed_runs, version_dir, write_version
+from stockflow.sources.tables import SCHEMAS
+from stockflow.sources.versions import committed_rows, is_committed, latest_version, record_run
 
-CHANGED = ["stock_items", "item_batches", "stock_documents", "batch_consumptions", "audit_entries"]
-
-
-def _base_for(spark: SparkSession, base: str, root: str, batch_id: int):
-    wh = warehouse(spark, base)
-    if batch_id == 0:
-        return wh
-    prev = version_dir(root, f"posting-{batch_id - 1}")
-    return wh.replace(**{n: spark.read.schema(SCHEMAS[n]).parquet(table_path(prev, n)) for n in CHANGED})
+OUTCOMES = (
+    "seq long, action string, doc_type string, doc_id long, accepted boolean, reason string, "
+    "item_id long, available long, required long"
+)
 
 
 def post_batch(spark: SparkSession, batch: DataFrame, base: str, root: str, batch_id: int, as_of=None) -> None:
-    before = _base_for(spark, base, root, batch_id)
-    wh = before.replace(posting_commands=batch.dropDuplicates(["seq"]))
-    run = post_command_batch_run(spark, wh, as_of)
-    after = run.warehouse(wh)
-    tables = {n: after.table(n) for n in CHANGED}
-    tables["posting_outcomes"] = run.outcomes
-    write_version(spark, tables, root, f"posting-{batch_id}")
+    run_id = f"posting-{batch_id}"
+    if is_committed(spark, root, run_id):
+        return
+    before = latest_version(spark, root, base).replace(posting_commands=batch.dropDuplicates(["seq"]))
+    record_run(spark, post_command_batch_run(spark, before, as_of), root, run_id)
 
 
 def command_stream(spark: SparkSession, commands_dir: str, base: str, root: str, checkpoint: str, as_of=None,
@@ -51,6 +44,4 @@ def command_stream(spark: SparkSession, commands_dir: str, base: str, root: str,
 
 def posting_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcomes of all committed micro-batches."""
-    runs = [r.run_id for r in committed_runs(spark, root).select("run_id").distinct().collect()]
-    paths = [table_path(version_dir(root, r), "posting_outcomes") for r in runs if r.startswith("posting-")]
-    return spark.read.parquet(*paths)
+    return committed_rows(spark, root, "outcomes", T.StructType.fromDDL(OUTCOMES)).drop("committed_at")

@@ -30,9 +30,10 @@ def test_only_drafts_change_and_the_last_edit_counts(spark):
     )
     run = forms.update_drafts_run(spark, wh)
     assert {r.form_id: r.reason for r in run.outcomes.collect()} == {1: None, 2: None, 3: "not_draft", 4: "not_found", 5: "bad_number", 6: "forbidden"}
-    docs = {r.doc_id: (r.doc_date, r.notes, r.status) for r in run.tables["stock_documents"].collect()}
+    after = run.warehouse(wh)
+    docs = {r.doc_id: (r.doc_date, r.notes, r.status) for r in after.stock_documents.collect()}
     assert docs == {1: (dt.date(2026, 6, 2), "edit 2", "draft"), 2: (DAY, None, "approved"), 3: (DAY, None, "draft")}
-    lines = sorted((r.detail_id, r.doc_id, r.item_id, r.quantity, r.price) for r in run.tables["document_lines"].collect())
+    lines = sorted((r.detail_id, r.doc_id, r.item_id, r.quantity, r.price) for r in after.document_lines.collect())
     assert lines == [(11, 2, 1, 5, 1), (12, 3, 1, 5, 1), (13, 1, 1, 7, Decimal("2.5")), (14, 1, 2, 8, 0)]
     assert [(r.log_id, r.action, r.entity_id, r.details) for r in run.audit.orderBy("log_id").collect()] == [(1, "update", 1, "PUR-2026-0001"), (2, "update", 1, "PUR-2026-0001")]
 

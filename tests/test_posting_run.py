@@ -39,10 +39,11 @@ def test_mixed_run_tables_hold_laws(spark, small):
     run = posting_run.post_command_batch_run(spark, wh)
     out = run.outcomes
     assert out.count() == wh.posting_commands.count()
-    batches = run.tables["item_batches"]
+    after = run.warehouse(wh)
+    batches = after.item_batches
     assert batches.where(F.col("quantity") < 0).count() == 0
     assert batches.groupBy("batch_id").count().where("count > 1").count() == 0
-    cons = run.tables["batch_consumptions"]
+    cons = after.batch_consumptions
     assert cons.groupBy("consumption_id").count().where("count > 1").count() == 0
     accepted = out.where("accepted").count()
     assert run.audit.count() == accepted
