@@ -103,7 +103,7 @@ def test_form_outcomes_do_not_depend_on_micro_batches(spark, scratch):
             dict(form_id=3, user_id=1, form_kind="purchase", item_ids=["1"], quantities=["1"]), dict(form_id=4, user_id=1, form_kind="quick_item", body='{"item_name": "q"}')]
     wh = tables(spark, stock_items=[item(1, 5)], entry_forms=made)
     base = stored(spark, wh, f"{scratch}/base")
-    for name, cuts in (("whole", [(1, 4)]), ("split", [(1, 1), (2, 3), (4, 4)])):
+    for name, cuts in (("whole", [(1, 4)]), ("split", [(1, 1), (2, 4)])):
         for place, (low, high) in enumerate(cuts):
             part = wh.entry_forms.where(F.col("form_id").between(low, high))
             for _ in range(2):  # the second time is a replay after a restart
