@@ -40,6 +40,11 @@ def as_of_timestamp(as_of=None) -> Column:
     return F.timestamp_micros(F.lit(as_of_micros(as_of)))
 
 
+def utc_date(column: str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(column) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def as_of_date(as_of=None) -> Column:
     return F.lit(as_of_instant(as_of).date())
 
