@@ -135,12 +135,23 @@ def _duplicates(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFr
     return _violation(dup, table, rule, _key_text(*cols))
 
 
-def _missing(df: DataFrame, ref: DataFrame, on: list[tuple[str, str]], table: str, key) -> DataFrame:
-    """Rows of ``df`` whose non-NULL reference has no match in ``ref``."""
-    present = reduce(lambda a, b: a & b, [F.col(a).isNotNull() for a, _ in on])
-    r = ref.select(*[F.col(b).alias(f"_r{i}") for i, (_, b) in enumerate(on)]).distinct()
-    cond = reduce(lambda a, b: a & b, [F.col(a) == F.col(f"_r{i}") for i, (a, _) in enumerate(on)])
-    return _violation(df.where(present).join(r, cond, "left_anti"), table, "foreign_key", key)
+def _row_rules(df: DataFrame, table: str, key, references: list[tuple[DataFrame, dict]], check=None) -> DataFrame:
+    """Rows that fail ``check`` or refer to a missing row, found in one pass over ``df``.
+
+    Each reference is a table and its key columns with the values that ``df``
+    refers to; a value of NULL refers to nothing.
+    """
+    lost = F.lit(False)
+    for n, (ref, on) in enumerate(references):
+        values = {f"_v{n}_{c}": value for c, value in on.items()}
+        df = df.withColumns(values)
+        known = ref.select(*[F.col(c).alias(f"_r{n}_{c}") for c in on]).distinct().withColumn(f"_known{n}", F.lit(True))
+        df = df.join(known, [F.col(f"_v{n}_{c}") == F.col(f"_r{n}_{c}") for c in on], "left")
+        present = reduce(lambda a, b: a & b, [F.col(v).isNotNull() for v in values])
+        lost = lost | (present & F.col(f"_known{n}").isNull())
+    failed = F.lit(False) if check is None else F.coalesce(check, F.lit(False))
+    rules = F.array_compact(F.array(F.when(failed, F.lit("check")), F.when(lost, F.lit("foreign_key"))))
+    return df.where(failed | lost).select(F.lit(table).alias("table_name"), F.explode(rules).alias("rule"), key.alias("key_value"))
 
 
 def constraint_violations(spark: SparkSession, source) -> DataFrame:
@@ -149,8 +160,13 @@ def constraint_violations(spark: SparkSession, source) -> DataFrame:
     roles, users, items = wh.access_roles, wh.app_users, wh.stock_items
     batches, partners, docs = wh.item_batches, wh.trade_partners, wh.stock_documents
     lines, cons = wh.document_lines, wh.batch_consumptions
-    line_key = _key_text("doc_type", "detail_id")
-    doc_key = _key_text("doc_type", "doc_id")
+    kind = F.col("doc_type")
+    document = {"doc_type": kind, "doc_id": F.col("doc_id")}
+    item = {"item_id": F.col("item_id")}
+    partner_kind = F.when(kind == "purchase", "supplier").when(kind == "disbursement", "customer")
+    bad_line = (F.col("quantity") <= 0) | ((kind == "purchase") & (F.col("price") < 0))
+    known_status = F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))
+    known_reason = F.coalesce(F.col("reason").isin(*REASONS), F.lit(False))
     parts = [
         _duplicates(roles, "access_roles", "duplicate_key", ["role_id"]),
         _duplicates(users, "app_users", "duplicate_key", ["user_id"]),
@@ -163,30 +179,15 @@ def constraint_violations(spark: SparkSession, source) -> DataFrame:
         _duplicates(roles, "access_roles", "duplicate_unique", ["role_name"]),
         _duplicates(users, "app_users", "duplicate_unique", ["username"]),
         _duplicates(docs, "stock_documents", "duplicate_unique", ["doc_number"]),
-        _violation(lines.where(F.col("quantity") <= 0), "document_lines", "check", line_key),
-        _violation(
-            lines.where((F.col("doc_type") == "purchase") & (F.col("price") < 0)), "document_lines", "check", line_key
-        ),
-        _violation(
-            docs.where(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))), "stock_documents", "check", doc_key
-        ),
-        _violation(
-            docs.where((F.col("doc_type") == "writeoff") & ~F.coalesce(F.col("reason").isin(*REASONS), F.lit(False))),
-            "stock_documents",
-            "check",
-            doc_key,
+        _row_rules(lines, "document_lines", _key_text("doc_type", "detail_id"), [(docs, document), (items, item)], bad_line),
+        _row_rules(batches, "item_batches", _key_text("batch_id"), [(items, item)]),
+        _row_rules(cons, "batch_consumptions", _key_text("consumption_id"), [(batches, {"batch_id": F.col("batch_id")}), (docs, document)]),
+        _row_rules(users, "app_users", _key_text("user_id"), [(roles, {"role_id": F.col("role_id")})]),
+        _row_rules(
+            docs, "stock_documents", _key_text("doc_type", "doc_id"),
+            [(users, {"user_id": F.col("created_by")}), (users, {"user_id": F.col("approved_by")}),
+             (partners, {"partner_kind": partner_kind, "partner_id": F.col("partner_id")})],
+            ~known_status | ((kind == "writeoff") & ~known_reason),
         ),
-        _missing(lines, docs, [("doc_type", "doc_type"), ("doc_id", "doc_id")], "document_lines", line_key),
-        _missing(lines, items, [("item_id", "item_id")], "document_lines", line_key),
-        _missing(batches, items, [("item_id", "item_id")], "item_batches", _key_text("batch_id")),
-        _missing(cons, batches, [("batch_id", "batch_id")], "batch_consumptions", _key_text("consumption_id")),
-        _missing(cons, docs, [("doc_type", "doc_type"), ("doc_id", "doc_id")], "batch_consumptions", _key_text("consumption_id")),
-        _missing(users, roles, [("role_id", "role_id")], "app_users", _key_text("user_id")),
-        _missing(docs, users, [("created_by", "user_id")], "stock_documents", doc_key),
-        _missing(docs, users, [("approved_by", "user_id")], "stock_documents", doc_key),
     ]
-    for doc_type, kind in (("purchase", "supplier"), ("disbursement", "customer")):
-        d = docs.where(F.col("doc_type") == doc_type)
-        p = partners.where(F.col("partner_kind") == kind)
-        parts.append(_missing(d, p, [("partner_id", "partner_id")], "stock_documents", doc_key))
     return _union(parts).distinct()

@@ -119,7 +119,9 @@ def record_run(spark: SparkSession, run: Run, root: str | None = None, run_id: s
     run_id = run_id or uuid4().hex
     if not is_committed(spark, root, run_id):
         outcomes = run.outcomes.checkpoint()
-        logs = {"outcomes": outcomes, "rejections": outcomes.where(~F.col("accepted"))}
+        logs = {"outcomes": outcomes}
+        if "accepted" in outcomes.columns:
+            logs["rejections"] = outcomes.where(~F.col("accepted"))
         write_version(spark, logs, root, run_id, run.changes())
     return spark.read.schema(run.outcomes.schema).parquet(table_path(version_dir(root, run_id), "outcomes"))
 

@@ -7,7 +7,7 @@ import decimal
 
 import duckdb
 
-from stockflow.sources.tables import SCHEMAS, table_path
+from stockflow.sources.tables import SCHEMAS, Warehouse, table_path
 
 
 def duck(base: str):
@@ -45,3 +45,23 @@ def assert_same(df, con, sql):
     assert len(got) == len(want), (len(got), len(want))
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, diff[:5]
+
+
+def tables(spark, **rows):
+    """A warehouse of the given rows, each a dict of the columns that matter."""
+    made = {}
+    for name, given in rows.items():
+        made[name] = spark.createDataFrame([tuple(r.get(f) for f in SCHEMAS[name].fieldNames()) for r in given], SCHEMAS[name])
+    return Warehouse(spark, None, made)
+
+
+def doc(kind, doc_id, approved_at=None, partner=None, status="approved", day=None):
+    return dict(doc_type=kind, doc_id=doc_id, approved_at=approved_at, partner_id=partner, status=status, doc_date=day)
+
+
+def line(kind, doc_id, detail_id, item, quantity, price="0"):
+    return dict(doc_type=kind, doc_id=doc_id, detail_id=detail_id, item_id=item, quantity=quantity, price=decimal.Decimal(price))
+
+
+def drawn(n, kind, doc_id, batch, quantity):
+    return dict(consumption_id=n, doc_type=kind, doc_id=doc_id, batch_id=batch, quantity=quantity)
