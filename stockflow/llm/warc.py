@@ -3,7 +3,9 @@
 Every record is hashed, and records are gathered by the ranges of bytes that
 they begin in, then ranges by larger ranges, up to one root per file. Replicas
 whose roots agree are sound. Only where they differ does the audit look at the
-next lower level, down to the damaged records.
+next lower level, down to single records. A record that is lost, added or of
+another length moves all later ones of its file, so records that differ at their
+places are then matched by what they hold.
 """
 
 from __future__ import annotations
@@ -84,12 +86,40 @@ def _differing(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.where(~F.col("digest").eqNullSafe(F.col("other"))).select("file", "at")
 
 
+def _matched(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Match the records of two replicas inside each file: equal ones first, then those of one page, then those at one place in the order.
+
+    Returns what is not equal: the record of either side, or null.
+    """
+    order = lambda *keys: Window.partitionBy("file", *keys, "copied").orderBy("offset")
+    both = left.withColumn("copied", F.lit(False)).unionByName(right.withColumn("copied", F.lit(True)))
+    equal = Window.partitionBy("file", "page_id", "digest", "n")
+    placed = (
+        both.withColumn("n", F.row_number().over(order("page_id", "digest")))
+        .withColumns({"sound": F.count("*").over(equal) == 2, "first": F.min(F.when(~F.col("copied"), F.col("offset"))).over(equal)})
+        # The sound record before a damaged one tells its place in the order.
+        .withColumn("after", F.last(F.when(F.col("sound"), F.col("first")), True).over(order()))
+        .where("not sound")
+        .withColumn("n", F.row_number().over(order("page_id")))
+    )
+    page = Window.partitionBy("file", "page_id", "n")
+    named = placed.withColumn("paired", F.col("page_id").isNotNull() & (F.count("*").over(page) == 2))
+    rest = order("after", "paired")
+    # Pairs of one page have its page_id and number as their key, all others their place.
+    key = F.when(F.col("paired"), F.struct(F.col("page_id").alias("a"), F.col("n").cast("long").alias("b"))).otherwise(
+        F.struct(F.col("after").alias("a"), F.row_number().over(rest).cast("long").alias("b")))
+    record = F.struct("offset", "page_id", "url")
+    side = lambda copied: F.max(F.when(F.col("copied") == copied, record))
+    return named.withColumn("key", key).groupBy("file", "paired", "key").agg(side(False).alias("l"), side(True).alias("r"))
+
+
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Where two replicas of an archive differ, from their manifests.
 
     Returns one row per damaged record: file, offset, page_id and url (of the
     original if it has the record), and state: changed, missing in the replica,
-    or extra in it. Pass stored manifests; each level reads them again.
+    or extra in it. Sound records that have only moved inside their file are
+    left out. Pass stored manifests; each level reads them again.
     """
     last = max(m.agg(F.max("offset")).first()[0] or 0 for m in (original, replica))
     levels, size = [tuple(m.select("file", F.col("offset").alias("at"), "digest") for m in (original, replica))], RANGE
@@ -107,12 +137,10 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
         below = [nodes.withColumn("up", parent).join(bad.withColumnRenamed("at", "up"), ["file", "up"], "left_semi").drop("up") for nodes in levels.pop()]
         bad, size = _differing(*below), sizes.pop()
     bad = bad.withColumnRenamed("at", "offset")
-    left = bad.join(original.select("file", "offset", "page_id", "url", "digest"), ["file", "offset"], "left")
-    right = replica.select("file", "offset", F.col("page_id").alias("its_page"), F.col("url").alias("its_url"), F.col("digest").alias("its_digest"))
-    state = F.when(F.col("digest").isNull(), "extra").when(F.col("its_digest").isNull(), "missing").otherwise("changed")
-    return left.join(right, ["file", "offset"], "left").select(
-        "file", "offset", F.when(F.col("digest").isNull(), F.col("its_page")).otherwise(F.col("page_id")).alias("page_id"),
-        F.when(F.col("digest").isNull(), F.col("its_url")).otherwise(F.col("url")).alias("url"), state.alias("state"))
+    bad = bad.checkpoint()
+    found = _matched(*[m.select("file", "offset", "page_id", "url", "digest").join(bad, ["file", "offset"], "left_semi") for m in (original, replica)])
+    state = F.when(F.col("l").isNull(), "extra").when(F.col("r").isNull(), "missing").otherwise("changed")
+    return found.select("file", F.coalesce("l", "r").alias("record"), state.alias("state")).select("file", "record.*", "state")
 
 
 def audit_archives(spark: SparkSession, original: str, replica: str) -> DataFrame:

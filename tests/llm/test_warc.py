@@ -46,3 +46,16 @@ def test_damage_is_located(spark, sf01, tmp_path):
     assert [(r.page_id, r.state) for r in audit_archives(spark, f"{tmp_path}/c", f"{tmp_path}/a").collect()] == [(last, "extra")]
     write_archive(pages.limit(0), f"{tmp_path}/d", DATE)
     assert audit_archives(spark, f"{tmp_path}/d", f"{tmp_path}/d").count() == 0
+
+
+def test_records_that_only_moved_are_sound(spark, tmp_path):
+    rows = [(i, f"http://a.example/{i}", f"<p>{'text ' * (i % 7 + 1)}{i}</p>") for i in range(3000)]
+    rows[2000:2000] = [(500, "http://a.example/500", rows[500][2])] * 2
+    # Deliberately damaged: cut short, lost, one copy of a repeated page lost, and a record whose id is overwritten.
+    damaged = [(i, u, h[:9]) if i == 40 else (9999, u, h) if i == 1700 else (i, u, h) for i, u, h in rows]
+    del damaged[2001], damaged[900]
+    for name, held in (("a", rows), ("b", damaged)):
+        write_archive(spark.createDataFrame(held, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/{name}", DATE)
+    found = lambda x, y: sorted((r.page_id, r.state) for r in audit_archives(spark, f"{tmp_path}/{x}", f"{tmp_path}/{y}").collect())
+    assert found("a", "b") == [(40, "changed"), (500, "missing"), (900, "missing"), (1700, "changed")]
+    assert found("b", "a") == [(40, "changed"), (500, "extra"), (900, "extra"), (9999, "changed")]
