@@ -7,8 +7,8 @@ in the corpus. The sum of the conditional log-probabilities of all words is the
 pseudo-log-likelihood of a document (Salazar et al., 2020).
 
 Word counts and training cover the whole corpus. In each training round every
-task improves its own copy of the network on its documents, on an eighth of
-their places, and the copies are averaged, weighted by the places they saw.
+task improves its own copy of the network on every place of its documents, and
+the copies are averaged, weighted by the places they saw.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ OWN = 191
 SIDES = (-2, -1, 1, 2)
 WIDTH = 24
 ROUNDS = 2
-MASKED_ONE_IN = 8
 BATCH = 2048
 RATE = 0.5
 VALUES = byte_values(seed=11)
@@ -117,6 +116,12 @@ class Network:
                 np.subtract.at(self.embed, rows[:, side], back)
 
 
+def learn_all(network: Network, own: np.ndarray, around: np.ndarray, turn: int) -> None:
+    """Train on every word, in random order, each masked while its neighbours are seen."""
+    order = np.random.default_rng([turn, len(own)]).permutation(len(own))
+    network.learn(own[order], around[order])
+
+
 def count_words(docs: DataFrame) -> np.ndarray:
     """How often each place of the count table occurs in all of ``docs``."""
 
@@ -141,7 +146,7 @@ def _average(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
-    """Train the network on masked words of all documents."""
+    """Train the network on all words of all documents."""
     context = docs.sparkSession.sparkContext
     network = Network()
     for turn in range(rounds):
@@ -155,9 +160,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Netw
             for batch in batches:
                 for _, data, offsets in text_slices(batch.column(0).fill_null("")):
                     own, around = contexts(*word_places(data, offsets), vocabulary)
-                    masked = np.random.default_rng([turn, len(own)]).permutation(len(own))[: -(-len(own) // MASKED_ONE_IN)]
-                    local.learn(own[masked], around[masked])
-                    seen += len(masked)
+                    learn_all(local, own, around, turn)
+                    seen += len(own)
             if seen:
                 task = TaskContext.get().partitionId()
                 yield pa.RecordBatch.from_arrays([pa.array([task]), pa.array([float(seen)]), pa.array([local.parameters.tobytes()])], ["task", "weight", "parameters"])

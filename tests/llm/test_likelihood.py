@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from stockflow.llm.columns import text_slices
-from stockflow.llm.likelihood import CLASS_COUNT, Network, Vocabulary, add_likelihood, contexts, count_words, document_likelihoods, train, word_places
+from stockflow.llm.likelihood import CLASS_COUNT, Network, Vocabulary, add_likelihood, contexts, count_words, document_likelihoods, learn_all, train, word_places
 
 # Made-up sentences with a fixed word order.
 NOUNS, VERBS = ["cat", "dog", "bird", "fish"], ["sees", "hears", "likes"]
@@ -47,6 +47,17 @@ def test_sum_equals_one_word_at_a_time(spark):
     assert train(docs.limit(0), Vocabulary(count_words(docs.limit(0)))).parameters.any()
 
 
+def test_every_word_is_a_target_in_each_round():
+    class Recorder:
+        def learn(self, own, around):
+            seen.extend(zip(own.tolist(), around[:, 0].tolist()))
+
+    for turn in range(2):
+        seen = []
+        learn_all(Recorder(), np.arange(5000), np.arange(5000)[:, None] + 1, turn)
+        assert sorted(seen) == [(i, i + 1) for i in range(5000)]
+
+
 def test_every_document_is_scored(spark, sf01):
     rows = document_likelihoods(spark, sf01)
     assert rows.count() == spark.read.parquet(f"{sf01}/documents.parquet").count() and rows.where("log_likelihood > 0").count() == 0
