@@ -29,9 +29,15 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 # Words of eight or more letters, digits, + / _ - with at least one digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+"
+WORD = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+"
 # Names that tell what the value after them is.
 NAMES = ("password", "passwd", "pwd", "passwort", "contraseña", "token", "secret", "key", "apikey", "bearer", "ssn", "iban", "passport", "account", "pin")
+# What is assigned to such a name, whatever its length and letters; punctuation at its end is not part of it.
+ASSIGNED = (
+    r"(?<=[:=\x20\"'])(?<=(?<!\p{L})(?i:" + "|".join(NAMES) + r")[\"'\x20]{0,2}[:=][\x20\"']{0,2})"
+    r"[^\s\"'<>\[\](){},;&:=.!?](?:[.!?:]*+[^\s\"'<>\[\](){},;&.!?:])*+|"
+)
+CANDIDATE = ASSIGNED + WORD
 BEFORE = 24
 LABELERS = ("pattern", "name", "context")
 FEATURES = ("hex", "long", "mixed", "named", "assigned", "quoted")
@@ -90,7 +96,7 @@ def fixed_spans(text: Column) -> Column:
 def candidates(text: Column) -> Column:
     """Words that may be secrets, with the votes of the labelers and the features of the classifier.
 
-    Null for a text without digits.
+    Null for a text with neither digits nor anything assigned to a name.
 
     A vote is 1 (private), 0 (not) or -1 (no opinion).
     """
@@ -103,7 +109,7 @@ def candidates(text: Column) -> Column:
         is_hex, is_long = value.rlike("^[0-9a-fA-F]+$"), F.length(value) >= 16
         mixed = value.rlike("[0-9][A-Za-z]+[0-9]+[A-Za-z]")
         votes = {
-            "pattern": F.when(is_long & mixed, 1).when(value.rlike("^[0-9]+$") | ~mixed, 0).otherwise(-1),
+            "pattern": F.when(is_long & mixed, 1).when(named & assigned, -1).when(value.rlike("^[0-9]+$") | ~mixed, 0).otherwise(-1),
             "name": F.when(named, 1).otherwise(-1),
             "context": F.when(assigned, 1).when(before.rlike(r"\p{L}[,.]?\x20$"), 0).otherwise(-1),
         }
@@ -115,7 +121,7 @@ def candidates(text: Column) -> Column:
         )
 
     spans = F.transform(found(text, CANDIDATE), judged)
-    return F.when(text.rlike("[0-9]"), spans)
+    return F.when(text.rlike("[0-9:=]"), spans)
 
 
 def reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:

@@ -70,3 +70,11 @@ def test_odd_rows(spark, tmp_path):
     assert clean[8] == 'password=[secret] then 12345678 and token: "[secret]"'
     assert clean[9] == "+[card], [ip]"
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_values_of_telling_names_need_no_digits_or_length(spark):
+    # Made-up secrets that belong to nobody.
+    texts = ["password: correcthorse.", "pwd=abc123", "Her pin: 4821, she said", 'secret = "p@ss!word"', "time: noon and size=12", "the secret garden is the key to it"]
+    texts += [f"password={i:x}b7db7aa4a5fcc7830{i}a and order {10_000_000 + i} of page-{i:06}" for i in range(50)]
+    clean = {r.i: r.text for r in redact(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).collect()}
+    assert [clean[i] for i in range(6)] == ["password: [secret].", "pwd=[secret]", "Her pin: [secret], she said", 'secret = "[secret]"', *texts[4:6]]
