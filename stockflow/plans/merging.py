@@ -9,7 +9,7 @@ from stockflow.functions.expiry import as_of_timestamp
 from stockflow.functions.text import WHITE_SPACE, search_norm
 from stockflow.plans.posting import audit_rows, warehouse
 from stockflow.sources.tables import SCHEMAS
-from stockflow.sources.versions import Run, record_run
+from stockflow.sources.versions import Run, post
 
 
 def duplicate_items(wh) -> DataFrame:
@@ -60,4 +60,4 @@ def merge_duplicate_items_run(spark: SparkSession, source, as_of=None) -> Run:
 
 def merge_duplicate_items(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Merge duplicate items as one version; return what moved from each item of a group, the survivor included."""
-    return record_run(spark, merge_duplicate_items_run(spark, source, as_of), root, run_id)
+    return post(spark, lambda wh: merge_duplicate_items_run(spark, wh, as_of), source, root, run_id)

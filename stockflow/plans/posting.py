@@ -24,7 +24,7 @@ from stockflow.operators.running import dense_ordered_ids, prefix_sum, value_ran
 from stockflow.plans.commands import with_authorization
 from stockflow.session import checkpoint_dir
 from stockflow.sources.tables import SCHEMAS, warehouse as _warehouse
-from stockflow.sources.versions import Run, record_run
+from stockflow.sources.versions import Run, post
 
 OUTFLOWS = ("disbursement", "writeoff")
 
@@ -177,7 +177,7 @@ def approve_purchases_run(spark: SparkSession, source, as_of=None) -> Run:
 
 def approve_purchases(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per purchase-approval command (seq order semantics)."""
-    return record_run(spark, approve_purchases_run(spark, source, as_of), root, run_id)
+    return post(spark, lambda wh: approve_purchases_run(spark, wh, as_of), source, root, run_id)
 
 
 # ------------------------------------------------------------ stock probes
@@ -290,7 +290,7 @@ def approve_outflows_run(spark: SparkSession, source, as_of=None) -> Run:
 
 def approve_outflows(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per disbursement or write-off approval command, in seq order."""
-    return record_run(spark, approve_outflows_run(spark, source, as_of), root, run_id)
+    return post(spark, lambda wh: approve_outflows_run(spark, wh, as_of), source, root, run_id)
 
 
 # ------------------------------------------------------------ purchase reversal
@@ -408,7 +408,7 @@ def unapprove_purchases_run(spark: SparkSession, source, as_of=None) -> Run:
 
 def unapprove_purchases(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per purchase-reversal command, in seq order."""
-    return record_run(spark, unapprove_purchases_run(spark, source, as_of), root, run_id)
+    return post(spark, lambda wh: unapprove_purchases_run(spark, wh, as_of), source, root, run_id)
 
 
 # ------------------------------------------------------------ disbursement reversal
@@ -475,7 +475,7 @@ def unapprove_disbursements_run(spark: SparkSession, source, as_of=None) -> Run:
 
 def unapprove_disbursements(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per disbursement-reversal command, in seq order."""
-    return record_run(spark, unapprove_disbursements_run(spark, source, as_of), root, run_id)
+    return post(spark, lambda wh: unapprove_disbursements_run(spark, wh, as_of), source, root, run_id)
 
 
 # ------------------------------------------------------------ cancel
@@ -507,7 +507,7 @@ def cancel_drafts_run(spark: SparkSession, source, as_of=None) -> Run:
 
 def cancel_drafts(spark: SparkSession, source, as_of=None, root=None, run_id=None) -> DataFrame:
     """Outcome per cancel command, in seq order."""
-    return record_run(spark, cancel_drafts_run(spark, source, as_of), root, run_id)
+    return post(spark, lambda wh: cancel_drafts_run(spark, wh, as_of), source, root, run_id)
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB, tables as views)

@@ -103,6 +103,7 @@ STATE_TABLES = [
 
 # What identifies a row of the tables that runs change.
 KEYS = {
+    "app_users": ["user_id"],
     "stock_items": ["item_id"],
     "item_batches": ["batch_id"],
     "trade_partners": ["partner_kind", "partner_id"],
@@ -171,12 +172,14 @@ def with_subtotal(lines: DataFrame) -> DataFrame:
 class Warehouse:
     """The stock tables of one location, read lazily and once per instance.
 
+    ``version`` is the number of the last committed run they include (0: none).
     ``posting_commands`` is reduced to one row per ``seq``: redelivered rows are
     exact copies, so keeping one of each is lossless.
     """
 
-    def __init__(self, spark: SparkSession, base: str | None = None, tables: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base: str | None = None, tables: dict[str, DataFrame] | None = None, version: int = 0):
         self.spark = spark
+        self.version = version
         self.base = base
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
@@ -200,8 +203,7 @@ class Warehouse:
         """A new warehouse with some tables swapped for new versions."""
         merged = dict(self._tables)
         merged.update(tables)
-        wh = Warehouse(self.spark, self.base, merged)
-        return wh
+        return Warehouse(self.spark, self.base, merged, self.version)
 
     @property
     def lines(self) -> DataFrame:

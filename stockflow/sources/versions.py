@@ -1,19 +1,26 @@
 """Versioned table sets: whatever a run changes becomes visible at once.
 
 Parquet has no multi-table transaction, so a run writes into its own folder
-``<root>/v=<run_id>`` and then appends a commit record to ``<root>/_commits``.
+``<root>/v=<run_id>`` and then adds a commit record to ``<root>/_commits``.
 Readers look at committed runs only and never see a half-written one. Rerunning
 a run that stopped before its commit writes the same folder again; rerunning a
 committed one changes nothing.
 
+Commit records are numbered without gaps. A run claims the number after the
+version it was worked out on, and is refused if another run has taken that
+number: its outcomes may no longer hold, such as an approval of units that the
+other run has issued. ``post`` then works it out again on the newest version.
+
 A posting or form run stores only the rows that it changed, added or removed,
 so its cost follows its commands and not the size of the tables. Readers lay
-these rows over the tables they were made from; ``save_tables`` writes whole
-tables, which later changes then build on.
+these rows over the last whole copy of a table; after ``WHOLE_AFTER`` runs with
+changes, ``post`` writes new whole copies.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from uuid import uuid4
@@ -22,16 +29,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
 
 from stockflow.session import checkpoint_dir
 from stockflow.sources.tables import KEYS, SCHEMAS, STATE_TABLES, Warehouse, path_missing, table_path, warehouse
 
 COMMITS = "_commits"
 COMMIT_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.StringType()), T.StructField("committed_at", T.TimestampType()),
+    [T.StructField("version", T.LongType()), T.StructField("run_id", T.StringType()), T.StructField("committed_at", T.TimestampType()),
      T.StructField("tables", T.ArrayType(T.StringType())), T.StructField("changes", T.ArrayType(T.StringType()))]
 )
 REMOVED = "_removed"
+WHOLE_AFTER = 50
+
+
+class Conflict(Exception):
+    """Another run was committed after the version that this run was worked out on."""
 
 
 def overlay(table: DataFrame, changes: DataFrame, name: str) -> DataFrame:
@@ -74,9 +87,9 @@ def version_dir(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/v={run_id}"
 
 
-def default_root(spark: SparkSession) -> str:
-    """Versions live under the cluster's shared checkpoint folder unless a root is given."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/stock-versions"
+def default_root(spark: SparkSession, run_id: str) -> str:
+    """A run without a root gets one of its own under the cluster's shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/stock-versions/{run_id}"
 
 
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -92,46 +105,141 @@ def is_committed(spark: SparkSession, root: str, run_id: str) -> bool:
     return not committed_runs(spark, root).where(F.col("run_id") == run_id).isEmpty()
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and a function that makes its paths."""
+    jvm, conf = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    system = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+    return system, lambda p: system.makeQualified(jvm.org.apache.hadoop.fs.Path(p))
+
+
+def _commit(spark: SparkSession, root: str, record: dict) -> None:
+    """Add a commit record under its number, or raise ``Conflict`` if that is taken.
+
+    The record is written aside and renamed, so that it appears whole. Renaming
+    onto an existing file is refused by the file system; local disks check
+    for the file just before, which is enough for tests.
+    """
+    folder = f"{root.rstrip('/')}/{COMMITS}"
+    system, path = _file_system(spark, folder)
+    aside, place = path(f"{folder}/.new-{uuid4().hex}"), path(f"{folder}/{record['version']:012d}.json")
+    out = system.create(aside, False)
+    out.write(bytearray(json.dumps(record).encode()))
+    out.close()
+    jvm = spark._jvm
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(place.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    never = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        files.rename(aside, place, never)
+    except Py4JJavaError as exc:
+        system.delete(aside, False)
+        if system.exists(place):
+            raise Conflict(f"version {record['version']} of {root} was committed by another run") from exc
+        raise
+
+
+def last_version(spark: SparkSession, root: str) -> int:
+    """The number of the last committed run."""
+    return committed_runs(spark, root).agg(F.max("version")).first()[0] or 0
+
+
 def write_version(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str, changes: dict[str, DataFrame] | None = None
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, run_id: str, changes: dict[str, DataFrame] | None = None,
+    after: int | None = None,
 ) -> str:
-    """Write whole tables and changes of others, then the commit record. A committed run is left as it is."""
+    """Write whole tables and changes of others, then the commit record. A committed run is left as it is.
+
+    ``after`` is the version that the rows were worked out on; if another run
+    was committed since, everything written here is removed and ``Conflict``
+    raised. Rows that don't depend on stored tables go after the last version.
+    """
     vdir = version_dir(root, run_id)
     if is_committed(spark, root, run_id):
         return vdir
     changes = changes or {}
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(vdir, name))
-    for name, df in changes.items():
-        df.write.mode("overwrite").parquet(table_path(f"{vdir}/changes", name))
-    record = spark.createDataFrame([(run_id, datetime.now(timezone.utc), sorted(tables), sorted(changes))], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{COMMITS}")
-    return vdir
+    parts = {table_path(vdir, name): df for name, df in tables.items()}
+    parts |= {table_path(f"{vdir}/changes", name): df for name, df in changes.items()}
+    for path, df in parts.items():
+        df.write.mode("overwrite").parquet(path)
+    record = {"run_id": run_id, "committed_at": datetime.now(timezone.utc).isoformat(), "tables": sorted(tables), "changes": sorted(changes)}
+    while True:
+        before = last_version(spark, root) if after is None else after
+        try:
+            _commit(spark, root, {"version": before + 1, **record})
+            return vdir
+        except Conflict:
+            if after is not None:
+                for made in parts:
+                    system, path = _file_system(spark, made)
+                    system.delete(path(made), True)
+                raise
+
+
+def record_run(spark: SparkSession, run: Run, root: str, run_id: str, after: int | None = None) -> DataFrame:
+    """Write a run's changes, outcomes and rejections as the version next to ``after``; return the stored outcomes."""
+    if not is_committed(spark, root, run_id):
+        outcomes = run.outcomes.checkpoint()
+        logs = {"outcomes": outcomes}
+        if "accepted" in outcomes.columns:
+            logs["rejections"] = outcomes.where(~F.col("accepted"))
+        write_version(spark, logs, root, run_id, run.changes(), after)
+    return stored_outcomes(spark, root, run_id)
 
 
-def record_run(spark: SparkSession, run: Run, root: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Write a run's changes, outcomes and rejections as one version; return the outcomes read from it.
+def stored_outcomes(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    return spark.read.parquet(table_path(version_dir(root, run_id), "outcomes"))
 
-    Each call is a run of its own unless it names a ``run_id``.
+
+def post(spark: SparkSession, job: Callable[[Warehouse], Run], source, root: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Work out ``job`` and store its run as one version; return the outcomes read from it.
+
+    With a folder as ``source``, the job gets the newest version of ``root``
+    over that folder, again and again until no other run was committed in the
+    meantime. A warehouse is taken as it is, and ``Conflict`` raised if it has
+    been replaced. Each call is a run of its own unless it names a ``run_id``.
     """
     checkpoint_dir(spark)
-    root = root or default_root(spark)
     run_id = run_id or uuid4().hex
-    if not is_committed(spark, root, run_id):
-        outcomes = run.outcomes.checkpoint()
-        logs = {"outcomes": outcomes}
-        if "accepted" in outcomes.columns:
-            logs["rejections"] = outcomes.where(~F.col("accepted"))
-        write_version(spark, logs, root, run_id, run.changes())
-    return spark.read.schema(run.outcomes.schema).parquet(table_path(version_dir(root, run_id), "outcomes"))
+    root = root or default_root(spark, run_id)
+    if not isinstance(source, Warehouse):
+        build_on_latest(spark, root, run_id, source, lambda before: record_run(spark, job(before), root, run_id, before.version))
+    elif not is_committed(spark, root, run_id):
+        record_run(spark, job(source), root, run_id, source.version)
+    return stored_outcomes(spark, root, run_id)
+
+
+def build_on_latest(spark: SparkSession, root: str, run_id: str, base: str, attempt: Callable[[Warehouse], object]) -> None:
+    """Call ``attempt`` with the newest version until it commits ``run_id`` without a conflict."""
+    while not is_committed(spark, root, run_id):
+        before = latest_version(spark, root, base)
+        try:
+            attempt(before)
+        except Conflict:
+            continue
+        if (before.version + 1) % WHOLE_AFTER == 0:
+            write_whole(spark, root, base)
+
+
+def write_whole(spark: SparkSession, root: str, base: str | None = None) -> None:
+    """Write whole copies of all tables that runs have changed, unless another run comes first."""
+    now = latest_version(spark, root, base)
+    names = committed_runs(spark, root).select(F.explode("changes").alias("n")).distinct().collect()
+    try:
+        write_version(spark, {r.n: now.table(r.n) for r in names}, root, f"whole-{now.version}", after=now.version)
+    except Conflict:
+        pass
 
 
-def committed_rows(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """The rows of one file set in all committed versions, with ``committed_at``."""
+def committed_rows(spark: SparkSession, root: str, name: str, schema: T.StructType, after: int = 0, upto: int | None = None) -> DataFrame:
+    """The rows of one file set in the committed versions after one and up to another, with ``version``."""
     root = root.rstrip("/")
-    runs = committed_runs(spark, root).select(F.col("run_id").alias("v"), "committed_at")
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("v", T.StringType())])).option("basePath", root)
-    return rows.parquet(table_path(f"{root}/v=*", name)).join(runs, "v").drop("v")
+    runs = committed_runs(spark, root).where((F.col("version") > after) & (F.lit(upto is None) | (F.col("version") <= F.lit(upto))))
+    kept, _, table = name.rpartition("/")
+    runs = runs.where(F.array_contains("changes" if kept else "tables", table)).select(F.col("run_id").alias("v"), "version")
+    paths = [table_path(version_dir(root, r.v), name) for r in runs.collect()]
+    schema = T.StructType([*schema.fields, T.StructField("v", T.StringType())])
+    if not paths:
+        return spark.createDataFrame([], schema).drop("v").withColumn("version", F.lit(0).cast("long"))
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).join(F.broadcast(runs), "v").drop("v")
 
 
 def latest_version(spark: SparkSession, root: str, base: str | None = None) -> Warehouse:
@@ -141,39 +249,41 @@ def latest_version(spark: SparkSession, root: str, base: str | None = None) -> W
     committed since. Of several changes to one row, the last counts.
     """
     start = warehouse(spark, base) if base else Warehouse(spark, None)
-    runs = committed_runs(spark, root)
-    whole = runs.select("run_id", "committed_at", F.explode("tables").alias("name"))
-    whole = whole.groupBy("name").agg(F.max_by("run_id", "committed_at").alias("run_id"), F.max("committed_at").alias("at"))
-    touched = runs.select(F.explode("changes").alias("name")).distinct()
+    version = last_version(spark, root)
+    runs = committed_runs(spark, root).where(F.col("version") <= version)
+    whole = runs.select("run_id", "version", F.explode("tables").alias("name")).groupBy("name").agg(
+        F.max_by("run_id", "version").alias("run_id"), F.max("version").alias("at"))
+    changed = runs.select("version", F.explode("changes").alias("name")).groupBy("name").agg(F.max("version").alias("changed"))
     tables = {}
-    for name, run_id, at, changed in whole.join(touched.withColumn("changed", F.lit(True)), "name", "full").collect():
+    for name, run_id, at, last in whole.join(changed, "name", "full").collect():
         if name not in SCHEMAS:
             continue
         table = start.table(name)
         if run_id is not None:
             table = spark.read.schema(SCHEMAS[name]).parquet(table_path(version_dir(root, run_id), name))
-        if changed:
+        if (last or 0) > (at or 0):
             stored = T.StructType([*SCHEMAS[name].fields, T.StructField(REMOVED, T.BooleanType())])
-            rows = committed_rows(spark, root, f"changes/{name}", stored)
-            if at is not None:
-                rows = rows.where(F.col("committed_at") > F.lit(at))
-            last = F.max("committed_at").over(Window.partitionBy(*KEYS[name]))
-            rows = rows.withColumn("_last", last).where(F.col("committed_at") == F.col("_last"))
+            rows = committed_rows(spark, root, f"changes/{name}", stored, at or 0, version)
+            newest = F.max("version").over(Window.partitionBy(*KEYS[name]))
+            rows = rows.withColumn("_last", newest).where(F.col("version") == F.col("_last"))
             table = overlay(table, rows, name)
         tables[name] = table
-    return start.replace(**tables)
+    found = start.replace(**tables)
+    found.version = version
+    return found
 
 
 def save_tables(spark: SparkSession, source, root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Write the six state tables as one committed version; report the rows written per table.
 
-    Each call is a run of its own unless it names a ``run_id``.
+    Each call is a run of its own unless it names a ``run_id``. Tables of a
+    version that another run has replaced are refused.
     """
     wh = warehouse(spark, source)
-    root = root or default_root(spark)
     run_id = run_id or uuid4().hex
+    root = root or default_root(spark, run_id)
     tables = {name: wh.table(name) for name in STATE_TABLES}
-    vdir = write_version(spark, tables, root, run_id)
+    vdir = write_version(spark, tables, root, run_id, after=wh.version)
     counts = [
         spark.read.schema(SCHEMAS[name]).parquet(table_path(vdir, name)).groupBy().agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from stockflow.plans.posting_run import post_command_batch_run
 from stockflow.sources.tables import SCHEMAS
-from stockflow.sources.versions import committed_rows, is_committed, latest_version, record_run
+from stockflow.sources.versions import committed_rows, post
 
 OUTCOMES = (
     "seq long, action string, doc_type string, doc_id long, accepted boolean, reason string, "
@@ -23,11 +23,8 @@ OUTCOMES = (
 
 
 def post_batch(spark: SparkSession, batch: DataFrame, base: str, root: str, batch_id: int, as_of=None) -> None:
-    run_id = f"posting-{batch_id}"
-    if is_committed(spark, root, run_id):
-        return
-    before = latest_version(spark, root, base).replace(posting_commands=batch.dropDuplicates(["seq"]))
-    record_run(spark, post_command_batch_run(spark, before, as_of), root, run_id)
+    commands = batch.dropDuplicates(["seq"])
+    post(spark, lambda wh: post_command_batch_run(spark, wh.replace(posting_commands=commands), as_of), base, root, f"posting-{batch_id}")
 
 
 def command_stream(spark: SparkSession, commands_dir: str, base: str, root: str, checkpoint: str, as_of=None,
@@ -44,4 +41,4 @@ def command_stream(spark: SparkSession, commands_dir: str, base: str, root: str,
 
 def posting_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcomes of all committed micro-batches."""
-    return committed_rows(spark, root, "outcomes", T.StructType.fromDDL(OUTCOMES)).drop("committed_at")
+    return committed_rows(spark, root, "outcomes", T.StructType.fromDDL(OUTCOMES)).drop("version")

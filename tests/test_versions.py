@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators.admission import admit_serially
@@ -144,3 +146,50 @@ def test_one_item_in_many_parts_gives_the_same_result(spark):
         model[r.seq] = (r.required <= free, free)
         free -= r.required if r.required <= free else 0
     assert got == model
+
+
+def test_a_run_on_a_replaced_version_is_refused(spark, scratch):
+    """Two desks start from one version and both issue the last unit of an item."""
+    doc = lambda i: dict(doc_id=i, doc_type="disbursement", doc_number=f"DIS-2026-000{i}", doc_date=DAY, status="draft")
+    base = stored(spark, tables(
+        spark, access_roles=ROLES, app_users=USERS, stock_items=[item(1, 1)], stock_documents=[doc(1), doc(2)],
+        document_lines=[dict(detail_id=i, doc_type="disbursement", doc_id=i, item_id=1, quantity=1, price=Decimal(0)) for i in (1, 2)],
+    ), f"{scratch}/base")
+    root = f"{scratch}/versions"
+    asks = lambda wh, i: wh.replace(posting_commands=tables(spark, posting_commands=[dict(seq=i, user_id=1, action="approve", doc_type="disbursement", doc_id=i)]).posting_commands)
+    start = versions.latest_version(spark, root, base)
+    assert [r.accepted for r in posting.approve_outflows(spark, asks(start, 1), NOW, root, "one").collect()] == [True]
+    with pytest.raises(versions.Conflict):
+        posting.approve_outflows(spark, asks(start, 2), NOW, root, "two")
+    assert not list(Path(versions.version_dir(root, "two")).rglob("*.parquet"))
+    tries = []
+
+    def late(wh):
+        tries.append(wh.version)
+        if len(tries) == 1:  # a third desk commits while this run is being worked out
+            posting.cancel_drafts(spark, wh, NOW, root, "three")
+        return posting.approve_outflows_run(spark, asks(wh, 2), NOW)
+
+    assert [(r.accepted, r.available) for r in versions.post(spark, late, base, root, "two").collect()] == [(False, 0)]
+    assert tries == [1, 2]
+    after = versions.latest_version(spark, root, base)
+    assert after.version == 3 and after.stock_items.first().quantity == 0
+    assert [r.run_id for r in versions.committed_runs(spark, root).orderBy("version").collect()] == ["one", "three", "two"]
+    # A rerun of a committed run changes nothing, whatever it is based on.
+    posting.approve_outflows(spark, asks(start, 1), NOW, root, "one")
+    assert versions.last_version(spark, root) == 3
+
+
+def test_whole_copies_take_the_place_of_many_changes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "WHOLE_AFTER", 2)
+    base = stored(spark, tables(spark, stock_items=[item(1, 1)]), f"{scratch}/base")
+    root = f"{scratch}/versions"
+
+    def count_up(wh):
+        return versions.Run(wh.stock_items.select("item_id"), {"stock_items": wh.stock_items.withColumn("quantity", F.col("quantity") + 1)})
+
+    for _ in range(5):
+        versions.post(spark, count_up, base, root)
+        seen = versions.latest_version(spark, root, base)
+    assert seen.stock_items.first().quantity == 6
+    assert versions.committed_runs(spark, root).where(F.array_contains("tables", "stock_items")).count() >= 2
