@@ -1,312 +1,225 @@
-"""Master-data change sets merged into the dimensions, in bulk.
-
-Each job takes the stored tables and a change-set DataFrame ordered by
-``seq`` and returns ``(outcomes, new table)``: one outcome row per change
-(accepted, or a reason), and the dimension with the accepted changes merged
-in. Changes apply in seq order, the last one to a row counting.
+"""Requested changes to items, users and partners, applied in order as one stored run.
+
+Requests take effect one at a time in ``request_id`` order, each seeing what the
+earlier ones did: whoever is switched off can't act until switched on again, a
+deleted item can't be edited, and a new user can act, be switched and block a
+username. Only requests that add or switch users change who may act. They are
+settled in rounds: a request is decided once everything before it that concerns
+its user, its target or its name is, so the earliest open one always is. There are
+few rounds, as only switches between users with that right wait for each other.
+All other requests are then decided at once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial, reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.expiry import as_of_timestamp
 from stockflow.functions.text import UNSIGNED_DECIMAL_PATTERN, UNSIGNED_INTEGER_PATTERN, clean_number_text, utrim
-from stockflow.operators.running import dense_ordered_ids
-from stockflow.plans.commands import actor_rights
-from stockflow.plans.posting import audit_rows
-from stockflow.sources.tables import MONEY, SCHEMAS, warehouse
+from stockflow.operators.running import dense_ordered_ids, prefix_sums, value_range
+from stockflow.plans.posting import audit_rows, warehouse
+from stockflow.session import checkpoint_dir
+from stockflow.sources.tables import MONEY, PERMISSION_FLAGS, SCHEMAS, Warehouse, table_path
+from stockflow.sources.versions import REMOVED, Run, default_root, post, version_dir
 
 DEFAULT_UNIT = "piece"
-
-
-@dataclass
-class Merge:
-    outcomes: DataFrame
-    table: DataFrame
-
-
-def _max_id(df: DataFrame, col: str):
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).alias("m")).scalar()
-
-
-def _with_rights(wh, changes: DataFrame, actor: str = "user_id") -> DataFrame:
-    rights = actor_rights(wh).drop("role_id").withColumnRenamed("user_id", actor)
-    return changes.join(rights, actor, "left").withColumn("_ok_user", F.coalesce(F.col("_active"), F.lit(False)))
-
-
-# ------------------------------------------------------------ items
-
-
-def update_items(spark: SparkSession, source, changes: DataFrame, as_of=None) -> Merge:
-    """Merge item edits: name, reorder level, notes, unit; price only with can_edit_prices.
-
-    ``changes``: seq, user_id, item_id and typed strings item_name,
-    reorder_level, notes, unit, purchase_price. Only active items can be
-    edited; the quantity never changes. With the price permission a malformed
-    price rejects the whole change and a blank one becomes 0; without it the
-    price is ignored. Later changes to the same item win.
-    """
-    wh = warehouse(spark, source)
-    items = wh.stock_items
-    c = _with_rights(wh, changes).join(
-        items.select("item_id", F.lit(True).alias("_found"), F.col("is_active").alias("_active_item")), "item_id", "left"
-    )
-    name = utrim("item_name")
-    lvl = clean_number_text("reorder_level")
-    price = clean_number_text("purchase_price")
-    may_price = F.coalesce(F.col("can_edit_prices"), F.lit(False))
-    lvl_given = F.coalesce(F.length(F.col("reorder_level")), F.lit(0)) > 0
-    price_given = F.coalesce(F.length(F.col("purchase_price")), F.lit(0)) > 0
-    reason = (
-        F.when(~F.col("_ok_user"), "forbidden")
-        .when(F.col("_found").isNull() | ~F.coalesce(F.col("_active_item"), F.lit(False)), "not_found")
-        .when(F.coalesce(F.length(name), F.lit(0)) == 0, "blank_name")
-        .when(lvl_given & ~F.coalesce(lvl.rlike(UNSIGNED_INTEGER_PATTERN) & lvl.try_cast("long").isNotNull(), F.lit(False)), "bad_number")
-        .when(may_price & price_given & ~F.coalesce(price.rlike(UNSIGNED_DECIMAL_PATTERN) & price.try_cast(MONEY).isNotNull(), F.lit(False)), "bad_price")
-    )
-    c = c.withColumn("reason", reason).select(
-        "seq",
-        "item_id",
-        "reason",
-        name.alias("_name"),
-        F.coalesce(lvl.try_cast("long"), F.lit(0)).alias("_lvl"),
-        utrim("notes").alias("_notes"),
-        F.coalesce(F.nullif(utrim("unit"), F.lit("")), F.lit(DEFAULT_UNIT)).alias("_unit"),
-        F.when(may_price, F.coalesce(price.try_cast(MONEY), F.lit(0).cast(MONEY))).alias("_price"),
-    )
-    # The price comes from the last edit that was allowed to set one, which may be an earlier edit.
-    fields = F.struct("_name", "_lvl", "_notes", "_unit")
-    winners = c.where(F.col("reason").isNull()).groupBy("item_id").agg(
-        F.max_by(fields, "seq").alias("w"), F.max_by("_price", F.when(F.col("_price").isNotNull(), F.col("seq"))).alias("_price"))
-    j = items.join(winners.select("item_id", "w.*", "_price"), "item_id", "left")
-    hit = F.col("_name").isNotNull()
-    cols = {
-        "item_name": F.when(hit, F.col("_name")).otherwise(F.col("item_name")),
-        "reorder_level": F.when(hit, F.col("_lvl")).otherwise(F.col("reorder_level")),
-        "notes": F.when(hit, F.col("_notes")).otherwise(F.col("notes")),
-        "unit": F.when(hit, F.col("_unit")).otherwise(F.col("unit")),
-        "purchase_price": F.when(hit & F.col("_price").isNotNull(), F.col("_price")).otherwise(F.col("purchase_price")),
-        "updated_at": F.when(hit, as_of_timestamp(as_of)).otherwise(F.col("updated_at")),
-    }
-    table = j.select(*[cols.get(n, F.col(n)).alias(n) for n in SCHEMAS["stock_items"].fieldNames()])
-    outcomes = c.select("seq", "item_id", F.col("reason").isNull().alias("accepted"), "reason")
-    return Merge(outcomes, table)
-
-
-def soft_delete_items(spark: SparkSession, source, changes: DataFrame) -> Merge:
-    """Deactivate the listed items, even with stock on hand; unknown ids are rejected.
-
-    ``changes``: seq, user_id, item_id. Needs can_delete_items; updated_at stays.
-    """
-    wh = warehouse(spark, source)
-    items = wh.stock_items
-    c = _with_rights(wh, changes).join(items.select("item_id", F.lit(True).alias("_found")), "item_id", "left")
-    reason = (
-        F.when(~F.col("_ok_user") | ~F.coalesce(F.col("can_delete_items"), F.lit(False)), "forbidden")
-        .when(F.col("_found").isNull(), "not_found")
-    )
-    c = c.withColumn("reason", reason)
-    gone = c.where(F.col("reason").isNull()).select("item_id").distinct().withColumn("_gone", F.lit(True))
-    j = items.join(gone, "item_id", "left")
-    table = j.select(
-        *[
-            (F.when(F.col("_gone"), F.lit(False)).otherwise(F.col("is_active")).alias(n) if n == "is_active" else F.col(n))
-            for n in SCHEMAS["stock_items"].fieldNames()
-        ]
-    )
-    return Merge(c.select("seq", "item_id", F.col("reason").isNull().alias("accepted"), "reason"), table)
-
-
-# ------------------------------------------------------------ partners
-
-
-def create_partners(spark: SparkSession, source, changes: DataFrame) -> Merge:
-    """Append suppliers and customers; fields are trimmed and blank names dropped.
-
-    ``changes``: seq, partner_kind, partner_name, phone, address. New ids
-    continue each kind's own sequence in seq order. Repeated names are kept.
-    """
-    wh = warehouse(spark, source)
-    partners = wh.trade_partners
-    c = changes.select(
-        "seq",
-        "partner_kind",
-        utrim("partner_name").alias("partner_name"),
-        F.nullif(utrim("phone"), F.lit("")).alias("phone"),
-        F.nullif(utrim("address"), F.lit("")).alias("address"),
-    )
-    known_kind = F.col("partner_kind").isin("supplier", "customer")
-    reason = F.when(~F.coalesce(known_kind, F.lit(False)), "bad_kind").when(
-        F.coalesce(F.length("partner_name"), F.lit(0)) == 0, "blank_name"
-    )
-    c = c.withColumn("reason", reason)
-    highs = partners.groupBy("partner_kind").agg(F.max("partner_id").alias("_hi"))
-    acc = c.where(F.col("reason").isNull()).join(highs, "partner_kind", "left")
-    acc = dense_ordered_ids(acc, ["seq"], F.coalesce(F.col("_hi"), F.lit(0)), "partner_id", keys=["partner_kind"])
-    new = acc.select("partner_id", "partner_kind", "partner_name", "phone", "address", F.lit(True).alias("is_active"))
-    outcomes = c.join(acc.select("seq", "partner_id"), "seq", "left").select(
-        "seq", "partner_kind", F.col("reason").isNull().alias("accepted"), "reason", "partner_id"
-    )
-    return Merge(outcomes, partners.unionByName(new))
-
-
-# ------------------------------------------------------------ users
-
-
-def add_users(spark: SparkSession, source, changes: DataFrame, as_of=None) -> Merge:
-    """Append users with all required fields and an unused, case-sensitive username.
-
-    ``changes``: seq, actor_id, username, full_name, role_id. The actor needs
-    can_manage_users; within one change set the first submission of a
-    username wins. No passwords are stored.
-    """
-    wh = warehouse(spark, source)
-    users = wh.app_users
-    c = _with_rights(wh, changes, actor="actor_id")
-    taken = users.select("username", F.lit(True).alias("_taken"))
-    roles = wh.access_roles.select("role_id", F.lit(True).alias("_role"))
-    c = c.join(taken, "username", "left").join(roles, "role_id", "left")
-
-    def blank(col: str):
-        return F.coalesce(F.length(utrim(col)), F.lit(0)) == 0
-
-    reason = (
-        F.when(~F.col("_ok_user") | ~F.coalesce(F.col("can_manage_users"), F.lit(False)), "forbidden")
-        .when(blank("username") | blank("full_name") | F.col("role_id").isNull(), "missing_field")
-        .when(F.col("_role").isNull(), "unknown_role")
-        .when(F.col("_taken").isNotNull(), "username_taken")
-    )
-    c = c.withColumn("reason", reason)
-    # Only requests that could be met compete for a name.
-    first = c.where(F.col("reason").isNull()).groupBy("username").agg(F.min("seq").alias("_first"))
-    c = c.join(first, "username", "left").withColumn("reason", F.when(F.col("seq") > F.col("_first"), F.coalesce("reason", F.lit("username_taken"))).otherwise(F.col("reason")))
-    acc = dense_ordered_ids(c.where(F.col("reason").isNull()), ["seq"], _max_id(users, "user_id"), "user_id")
-    new = acc.select(
-        "user_id", "username", "full_name", "role_id", F.lit(True).alias("is_active"), as_of_timestamp(as_of).alias("created_at")
-    )
-    outcomes = c.join(acc.select("seq", "user_id"), "seq", "left").select(
-        "seq", "username", F.col("reason").isNull().alias("accepted"), "reason", "user_id"
-    )
-    return Merge(outcomes, users.unionByName(new))
-
-
-def toggle_users(spark: SparkSession, source, changes: DataFrame) -> Merge:
-    """Flip users' active flag; users cannot toggle themselves.
-
-    ``changes``: seq, actor_id, user_id. The actor needs can_manage_users,
-    judged on the users as stored before the change set. Several accepted
-    toggles of one user flip it once per toggle.
+OUTCOME = ("request_id", "request_kind", "reason", "target_id")
+USER_REQUESTS = ("add_user", "toggle_user")
+
+
+def _max_id(df: DataFrame, column: str) -> Column:
+    return df.agg(F.coalesce(F.max(column), F.lit(0)).alias("m")).scalar()
+
+
+def _blank(column: str) -> Column:
+    return F.coalesce(F.length(utrim(column)), F.lit(0)) == 0
+
+
+# ------------------------------------------------------------ who may act
+
+
+def _users(wh: Warehouse, settled: DataFrame) -> DataFrame:
+    """All users with their rights and first flag: stored ones, and those added before the first open addition."""
+    roles = wh.access_roles.select("role_id", *[F.coalesce(f, F.lit(False)).alias(f) for f in PERMISSION_FLAGS])
+    first_open = settled.where("request_kind = 'add_user' and open").agg(F.min("request_id").alias("m")).scalar()
+    added = settled.where("request_kind = 'add_user' and not open and reason is null")
+    added = added.where(F.col("request_id") < F.coalesce(first_open, F.lit((1 << 63) - 1)))
+    added = dense_ordered_ids(added.select("request_id", "role_id"), ["request_id"], _max_id(wh.app_users, "user_id"), "user_id")
+    stored = wh.app_users.select("user_id", "is_active", "role_id", F.lit(None).cast("long").alias("since"))
+    every = stored.unionByName(added.select("user_id", F.lit(True).alias("is_active"), "role_id", F.col("request_id").alias("since")))
+    return every.join(roles, "role_id", "left").fillna(False, PERMISSION_FLAGS)
+
+
+def _standing(requests: DataFrame, users: DataFrame, settled: DataFrame) -> DataFrame:
+    """``requests`` with their user's rights, whether the user is active by then, and whether that is still open."""
+    switches = settled.where("request_kind = 'toggle_user' and (open or reason is null)").select(
+        F.col("target_user_id").alias("user_id"), "request_id", F.lit(True).alias("switch"), "open")
+    asked = requests.select("user_id", "request_id", F.lit(False).alias("switch"), F.lit(False).alias("open"))
+    sums = {"_flips": (F.col("switch") & ~F.col("open")).cast("long"), "_unsure": F.col("open").cast("long")}
+    seen = prefix_sums(asked.unionByName(switches), ["user_id"], [F.col("request_id")], sums, value_range("request_id"), inclusive=False)
+    seen = seen.where("not switch").select("request_id", "_flips", "_unsure")
+    actor = users.select("user_id", F.col("is_active").alias("_first"), F.col("since").alias("_since"), *PERMISSION_FLAGS)
+    found = requests.join(seen, "request_id").join(actor, "user_id", "left")
+    exists = F.coalesce(F.col("_since") < F.col("request_id"), F.col("_first").isNotNull() & F.col("_since").isNull())
+    active = exists & F.coalesce(F.col("_first") != (F.col("_flips") % 2 == 1), F.lit(False))
+    return found.withColumns({"exists": exists, "active": active, "unsure": F.col("_unsure") > 0}).drop("_flips", "_unsure", "_first", "_since")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows of a round, written and read again; a checkpoint would keep the size estimates of all rounds before."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/rounds-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _settle_users(wh: Warehouse, requests: DataFrame) -> DataFrame:
+    """Decide every request that adds or switches a user."""
+    columns = ["request_id", "request_kind", "user_id", "target_user_id", "role_id", "name", "full_name"]
+    stored_names = wh.app_users.select(F.col("username").alias("name"), F.lit(True).alias("_stored")).distinct()
+    roles = wh.access_roles.select("role_id", F.lit(True).alias("_role")).distinct()
+    asked = requests.where(F.col("request_kind").isin(*USER_REQUESTS)).select(*columns).withColumns({"name": utrim("name"), "full_name": utrim("full_name")})
+    asked = asked.join(stored_names, "name", "left").join(roles, "role_id", "left")
+    asked = _stored(asked.withColumns({"open": F.lit(True), "reason": F.lit(None).cast("string")}))
+    add = F.col("request_kind") == "add_user"
+    while not asked.where("open").isEmpty():
+        users = _users(wh, asked)
+        now = _standing(asked, users, asked)
+        target = users.select(F.col("user_id").alias("target_user_id"), F.lit(True).alias("_target"), F.col("since").alias("_made"))
+        now = now.join(target, "target_user_id", "left")
+        first_open = asked.where("request_kind = 'add_user' and open").agg(F.min("request_id").alias("m")).scalar()
+        more_users = F.coalesce(F.col("request_id") > first_open, F.lit(False))
+        there = F.coalesce(F.col("_target") & (F.col("_made").isNull() | (F.col("_made") < F.col("request_id"))), F.lit(False))
+        same_name = Window.partitionBy("request_kind", "name").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+        taken = F.coalesce(F.col("_stored"), F.max(~F.col("open") & F.col("reason").isNull()).over(same_name), F.lit(False))
+        name_open = F.coalesce(F.max("open").over(same_name), F.lit(False))
+        # None: accepted; "?": waits for an earlier request.
+        verdict = (
+            F.when(~F.col("exists"), F.when(more_users, "?").otherwise("forbidden"))
+            .when(~F.col("can_manage_users"), "forbidden")
+            .when(F.col("unsure"), "?").when(~F.col("active"), "forbidden")
+            .when(add, F.when(_blank("name") | _blank("full_name") | F.col("role_id").isNull(), "missing_field")
+                  .when(taken, "name_taken").when(name_open, "?").when(F.col("_role").isNull(), "unknown_role"))
+            .when(F.col("target_user_id") == F.col("user_id"), "own_account")
+            .when(~there, F.when(more_users, "?").otherwise("not_found"))
+        )
+        now = now.withColumn("verdict", F.when(F.col("open"), verdict))
+        waits = F.col("open") & F.coalesce(F.col("verdict") == "?", F.lit(False))
+        asked = _stored(now.select(
+            *columns, "_stored", "_role", waits.alias("open"),
+            F.when(waits, F.lit(None)).when(F.col("open"), F.col("verdict")).otherwise(F.col("reason")).alias("reason"),
+        ))
+    return asked
+
+
+# ------------------------------------------------------------ the run
+
+
+def master_requests_run(spark: SparkSession, source, as_of=None, kinds: tuple[str, ...] = ()) -> Run:
+    """Apply the requests of ``master_requests``, or those of some kinds, in order.
+
+    Edits set name, reorder level, notes and unit, and the price only with that
+    right; deletion clears the active flag and keeps the stock. Outcomes hold
+    the first reason for refusal and the row that was changed or created.
     """
     wh = warehouse(spark, source)
-    users = wh.app_users
-    c = _with_rights(wh, changes, actor="actor_id").join(
-        users.select("user_id", F.lit(True).alias("_found")), "user_id", "left"
-    )
+    now = as_of_timestamp(as_of)
+    requests = wh.master_requests
+    if kinds:
+        requests = requests.where(F.col("request_kind").isin(*kinds))
+    settled = _settle_users(wh, requests)
+    users = _users(wh, settled).checkpoint()
+    others = _standing(requests.where(~F.col("request_kind").isin(*USER_REQUESTS)), users, settled)
+
+    level, price = clean_number_text("reorder_level"), clean_number_text("purchase_price")
+    given = lambda c: F.coalesce(F.length(c), F.lit(0)) > 0
+    fits = lambda text, pattern, kind: F.coalesce(text.rlike(pattern) & text.try_cast(kind).isNotNull(), F.lit(False))
+    bad = (given("reorder_level") & ~fits(level, UNSIGNED_INTEGER_PATTERN, "long")) | (
+        F.col("can_edit_prices") & given("purchase_price") & ~fits(price, UNSIGNED_DECIMAL_PATTERN, MONEY))
+    known = wh.stock_items.select("item_id", F.coalesce("is_active", F.lit(False)).alias("_live"), F.col("item_name").alias("_name_before"))
+    others = others.join(known, "item_id", "left")
+    kind = F.col("request_kind")
+    deletes = (kind == "delete_item") & F.col("active") & F.col("can_delete_items") & F.col("_live").isNotNull()
+    others = others.withColumn("_deletes", deletes.cast("long"))
+    others = prefix_sums(others, ["item_id"], [F.col("request_id")], {"_gone": F.col("_deletes")}, value_range("request_id"), inclusive=False)
     reason = (
-        F.when(~F.col("_ok_user") | ~F.coalesce(F.col("can_manage_users"), F.lit(False)), "forbidden")
-        .when(F.col("_found").isNull(), "not_found")
-        .when(F.col("actor_id") == F.col("user_id"), "self_toggle")
-    )
-    c = c.withColumn("reason", reason)
-    flips = c.where(F.col("reason").isNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    j = users.join(flips, "user_id", "left")
-    odd = F.coalesce(F.col("_n"), F.lit(0)) % 2 == 1
-    table = j.select(
-        *[
-            (F.when(odd, ~F.coalesce(F.col("is_active"), F.lit(False))).otherwise(F.col("is_active")).alias(n)
-             if n == "is_active" else F.col(n))
-            for n in SCHEMAS["app_users"].fieldNames()
-        ]
+        F.when(~F.col("active") | ((kind == "delete_item") & ~F.col("can_delete_items")), "forbidden")
+        .when(kind == "delete_item", F.when(F.col("_live").isNull(), "not_found"))
+        .when((kind == "edit_item") & (~F.coalesce("_live", F.lit(False)) | (F.col("_gone") > 0)), "not_found")
+        .when(_blank("name"), "blank_name")
+        .when((kind == "edit_item") & bad, "bad_number")
     )
-    return Merge(c.select("seq", "actor_id", "user_id", F.col("reason").isNull().alias("accepted"), "reason"), table)
-
-
-# ------------------------------------------------------------ stored requests
-
-
-def _requests(wh, *kinds: str) -> DataFrame:
-    return wh.master_requests.where(F.col("request_kind").isin(*kinds)).withColumnRenamed("request_id", "seq")
-
-
-def edit_items_requested(spark: SparkSession, source, as_of=None) -> Merge:
-    """Apply the item edits of ``master_requests``."""
-    wh = warehouse(spark, source)
-    return update_items(spark, wh, _requests(wh, "edit_item").withColumnRenamed("name", "item_name"), as_of)
-
-
-def delete_items_requested(spark: SparkSession, source) -> Merge:
-    """Deactivate the items that ``master_requests`` asks to delete."""
-    wh = warehouse(spark, source)
-    return soft_delete_items(spark, wh, _requests(wh, "delete_item"))
-
-
-def add_partners_requested(spark: SparkSession, source) -> Merge:
-    """Add the suppliers and customers of ``master_requests``."""
-    wh = warehouse(spark, source)
-    kind = F.substring_index("request_kind", "_", -1)
-    changes = _requests(wh, "add_supplier", "add_customer").withColumn("partner_kind", kind)
-    return create_partners(spark, wh, changes.withColumnRenamed("name", "partner_name"))
-
-
-def add_users_requested(spark: SparkSession, source, as_of=None) -> Merge:
-    """Add the users of ``master_requests``."""
-    wh = warehouse(spark, source)
-    changes = _requests(wh, "add_user").select("seq", F.col("user_id").alias("actor_id"), F.col("name").alias("username"), "full_name", "role_id")
-    return add_users(spark, wh, changes, as_of)
-
-
-def toggle_users_requested(spark: SparkSession, source) -> Merge:
-    """Flip the users that ``master_requests`` asks to toggle."""
-    wh = warehouse(spark, source)
-    changes = _requests(wh, "toggle_user").select("seq", F.col("user_id").alias("actor_id"), F.col("target_user_id").alias("user_id"))
-    return toggle_users(spark, wh, changes)
-
-
-def item_edit_outcomes(spark: SparkSession, source) -> DataFrame:
-    """Outcome of every requested item edit."""
-    return edit_items_requested(spark, source).outcomes
-
-
-def item_deletion_outcomes(spark: SparkSession, source) -> DataFrame:
-    """Outcome of every requested item deletion."""
-    return delete_items_requested(spark, source).outcomes
-
-
-def partner_outcomes(spark: SparkSession, source) -> DataFrame:
-    """Outcome and new id of every requested supplier and customer."""
-    return add_partners_requested(spark, source).outcomes
-
-
-def new_user_outcomes(spark: SparkSession, source) -> DataFrame:
-    """Outcome and new id of every requested user."""
-    return add_users_requested(spark, source).outcomes
-
-
-def toggle_outcomes(spark: SparkSession, source) -> DataFrame:
-    """Outcome of every requested user toggle."""
-    return toggle_users_requested(spark, source).outcomes
-
-
-def audit_append(spark: SparkSession, source, as_of=None) -> DataFrame:
-    """Audit rows for the accepted item edits, item deletions and new users of ``master_requests``.
-
-    One row per accepted request, numbered in request order after the stored
-    entries; items are named by id and by their name before the run, users by
-    the new username.
+    others = others.withColumn("reason", reason).checkpoint()
+    done = others.where("reason is null")
+
+    edit = F.struct(
+        utrim("name").alias("item_name"), F.coalesce(level.try_cast("long"), F.lit(0)).alias("reorder_level"), utrim("notes").alias("notes"),
+        F.coalesce(F.nullif(utrim("unit"), F.lit("")), F.lit(DEFAULT_UNIT)).alias("unit"))
+    edits, priced = kind == "edit_item", (kind == "edit_item") & F.col("can_edit_prices")
+    last = done.where(kind.isin("edit_item", "delete_item")).groupBy("item_id").agg(
+        F.max_by(edit, F.when(edits, F.col("request_id"))).alias("e"), F.max(edits).alias("_edited"),
+        F.max_by(F.coalesce(price.try_cast(MONEY), F.lit(0).cast(MONEY)), F.when(priced, F.col("request_id"))).alias("_price"),
+        (F.max("_deletes") > 0).alias("_gone"))
+    items = wh.stock_items.join(last, "item_id")
+    new = {c: F.when(F.col("_edited"), F.col(f"e.{c}")).otherwise(F.col(c)) for c in ("item_name", "reorder_level", "notes", "unit")}
+    new |= {"purchase_price": F.coalesce("_price", "purchase_price"), "is_active": F.when(F.col("_gone"), F.lit(False)).otherwise(F.col("is_active")),
+            "updated_at": F.when(F.col("_edited"), now).otherwise(F.col("updated_at"))}
+    items = items.select(*[new.get(c, F.col(c)).alias(c) for c in SCHEMAS["stock_items"].fieldNames()])
+
+    partner = done.where(kind.isin("add_supplier", "add_customer")).withColumn("partner_kind", F.substring_index("request_kind", "_", -1))
+    highest = wh.trade_partners.groupBy("partner_kind").agg(F.max("partner_id").alias("_highest"))
+    partner = partner.join(highest, "partner_kind", "left")
+    partner = dense_ordered_ids(partner, ["request_id"], F.coalesce("_highest", F.lit(0)), "partner_id", keys=["partner_kind"]).checkpoint()
+    text = lambda c: F.nullif(utrim(c), F.lit("")).alias(c)
+    partners = partner.select("partner_id", "partner_kind", utrim("name").alias("partner_name"), text("phone"), text("address"), F.lit(True).alias("is_active"))
+
+    flips = settled.where("request_kind = 'toggle_user' and reason is null").groupBy(F.col("target_user_id").alias("user_id")).agg((F.count("*") % 2 == 1).alias("_odd"))
+    odd = F.coalesce("_odd", F.lit(False))
+    switched = wh.app_users.join(flips.where("_odd"), "user_id").withColumn("is_active", ~F.col("is_active")).drop("_odd")
+    made = users.where("since is not null").select("user_id", F.col("since").alias("request_id"))
+    added = settled.join(made.withColumnRenamed("user_id", "new_id"), "request_id").join(flips.withColumnRenamed("user_id", "new_id"), "new_id", "left")
+    added = added.select(F.col("new_id").alias("user_id"), F.col("name").alias("username"), "full_name", "role_id", (~odd).alias("is_active"), now.alias("created_at"))
+
+    of_user = settled.join(made.withColumnRenamed("user_id", "_new"), "request_id", "left").withColumn(
+        "target_id", F.when(F.col("reason").isNull(), F.coalesce("_new", "target_user_id")))
+    of_other = others.join(partner.select("request_id", "partner_id"), "request_id", "left").withColumn(
+        "target_id", F.when(F.col("reason").isNull(), F.coalesce("partner_id", "item_id")))
+    outcomes = of_user.select(*OUTCOME).unionByName(of_other.select(*OUTCOME)).withColumn("accepted", F.col("reason").isNull())
+    outcomes = outcomes.select("request_id", "request_kind", "accepted", "reason", "target_id")
+
+    row = lambda action, entity, entity_id, details: (
+        F.col("request_id").alias("seq"), "user_id", F.lit(action).alias("action"), F.lit(entity).alias("entity"), entity_id.cast("long").alias("entity_id"), F.col(details).alias("details"))
+    logged = [
+        done.where(edits).select(*row("update", "item", F.col("item_id"), "_name_before")),
+        done.where("request_kind = 'delete_item'").select(*row("delete", "item", F.col("item_id"), "_name_before")),
+        settled.where("request_kind = 'add_user' and reason is null").select(*row("create_user", "user", F.lit(None), "name")),
+    ]
+    audit = audit_rows(wh, reduce(DataFrame.unionByName, logged), F.col("entity"), as_of)
+    return Run(outcomes, {"stock_items": items, "trade_partners": partners, "app_users": switched.unionByName(added)}, audit=audit)
+
+
+def apply_master_requests(spark: SparkSession, source, as_of=None, root=None, run_id=None, kinds: tuple[str, ...] = ()) -> DataFrame:
+    """Outcome of every requested change; the changed tables, refusals and audit rows are stored as one version."""
+    return post(spark, lambda wh: master_requests_run(spark, wh, as_of, kinds), source, root, run_id)
+
+
+# The same job for the requests of one kind.
+update_items = partial(apply_master_requests, kinds=("edit_item",))
+soft_delete_items = partial(apply_master_requests, kinds=("delete_item",))
+create_partners = partial(apply_master_requests, kinds=("add_supplier", "add_customer"))
+add_users = partial(apply_master_requests, kinds=("add_user",))
+toggle_users = partial(apply_master_requests, kinds=("toggle_user",))
+
+
+def audit_append(spark: SparkSession, source, as_of=None, root=None, run_id: str = "master-requests") -> DataFrame:
+    """Apply all requested changes and return the audit rows stored with them.
+
+    One row per accepted item edit, item deletion and new user, numbered in
+    request order after the stored entries; items are named as before the run.
     """
-    wh = warehouse(spark, source)
-    names = wh.stock_items.select("item_id", "item_name")
-
-    def of_items(merge: Merge, action: str) -> DataFrame:
-        return merge.outcomes.where("accepted").join(names, "item_id").select(
-            "seq", F.lit(action).alias("action"), F.lit("item").alias("entity"), F.col("item_id").alias("entity_id"), F.col("item_name").alias("details"))
-
-    users = add_users_requested(spark, wh, as_of).outcomes.where("accepted").select(
-        "seq", F.lit("create_user").alias("action"), F.lit("user").alias("entity"), F.lit(None).cast("long").alias("entity_id"), F.col("username").alias("details"))
-    changes = of_items(edit_items_requested(spark, wh, as_of), "update").unionByName(of_items(delete_items_requested(spark, wh), "delete")).unionByName(users)
-    actors = wh.master_requests.select(F.col("request_id").alias("seq"), "user_id")
-    return audit_rows(wh, changes.join(actors, "seq"), F.col("entity"), as_of)
+    root = root or default_root(spark, uuid4().hex)
+    apply_master_requests(spark, source, as_of, root, run_id)
+    return spark.read.parquet(table_path(f"{version_dir(root, run_id)}/changes", "audit_entries")).drop(REMOVED)

@@ -21,10 +21,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,8 @@ COMMIT_SCHEMA = T.StructType(
 )
 REMOVED = "_removed"
 WHOLE_AFTER = 50
+# Tables of a version that are written at the same time.
+WRITERS = 4
 
 
 class Conflict(Exception):
@@ -158,8 +162,9 @@ def write_version(
     changes = changes or {}
     parts = {table_path(vdir, name): df for name, df in tables.items()}
     parts |= {table_path(f"{vdir}/changes", name): df for name, df in changes.items()}
-    for path, df in parts.items():
-        df.write.mode("overwrite").parquet(path)
+    write = inheritable_thread_target(spark)(lambda path: parts[path].write.mode("overwrite").parquet(path))
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(write, parts))
     record = {"run_id": run_id, "committed_at": datetime.now(timezone.utc).isoformat(), "tables": sorted(tables), "changes": sorted(changes)}
     while True:
         before = last_version(spark, root) if after is None else after

@@ -25,11 +25,11 @@ def test_only_drafts_change_and_the_last_edit_counts(spark):
     line = lambda i, d: dict(detail_id=i, doc_type="purchase", doc_id=d, item_id=1, quantity=5, price=Decimal(1))
     edit = lambda i, d, **more: dict(edit_id=i, user_id=1, doc_type="purchase", doc_id=d, item_ids=["1", "2"], quantities=["3", "4"], prices=["2.5", ""], notes=f"edit {i}") | more
     wh = tables(
-        spark, stock_items=ITEMS, stock_documents=[doc(1, "draft"), doc(2, "approved"), doc(3, "draft")], document_lines=[line(10, 1), line(11, 2), line(12, 3)],
-        draft_edits=[edit(1, 1), edit(2, 1, doc_date="2026-06-02", quantities=["7", "8"]), edit(3, 2), edit(4, 9), edit(5, 3, prices=["  ", "1"]), edit(6, 1, user_id=None)],
+        spark, access_roles=ROLES, app_users=USERS, stock_items=ITEMS, stock_documents=[doc(1, "draft"), doc(2, "approved"), doc(3, "draft")], document_lines=[line(10, 1), line(11, 2), line(12, 3)],
+        draft_edits=[edit(1, 1), edit(2, 1, doc_date="2026-06-02", quantities=["7", "8"]), edit(3, 2), edit(4, 9), edit(5, 3, prices=["  ", "1"]), edit(6, 1, user_id=None), edit(7, 1, user_id=4)],
     )
     run = forms.update_drafts_run(spark, wh)
-    assert {r.form_id: r.reason for r in run.outcomes.collect()} == {1: None, 2: None, 3: "not_draft", 4: "not_found", 5: "bad_number", 6: "forbidden"}
+    assert {r.form_id: r.reason for r in run.outcomes.collect()} == {1: None, 2: None, 3: "not_draft", 4: "not_found", 5: "bad_number", 6: "forbidden", 7: "forbidden"}
     after = run.warehouse(wh)
     docs = {r.doc_id: (r.doc_date, r.notes, r.status) for r in after.stock_documents.collect()}
     assert docs == {1: (dt.date(2026, 6, 2), "edit 2", "draft"), 2: (DAY, None, "approved"), 3: (DAY, None, "draft")}
@@ -48,11 +48,10 @@ def test_stored_requests(spark):
             ask(5, "add_user", 2, name="new", full_name="Not Allowed", role_id=2), ask(6, "add_user", name="new", full_name="New User", role_id=2), ask(7, "add_user", name="new", full_name="Late", role_id=2),
         ],
     )
-    edits = masterdata.edit_items_requested(spark, wh)
-    assert {r.seq: r.reason for r in edits.outcomes.collect()} == {1: None, 2: None, 3: "bad_number"}
-    gloves = edits.table.where("item_id = 1").first()
+    run = masterdata.master_requests_run(spark, wh)
+    assert {r.request_id: r.reason for r in run.outcomes.collect()} == {1: None, 2: None, 3: "bad_number", 4: None, 5: "forbidden", 6: None, 7: "name_taken"}
+    gloves = run.warehouse(wh).stock_items.where("item_id = 1").first()
     assert (gloves.item_name, gloves.purchase_price) == ("Gloves M", 7)
-    assert {r.seq: r.reason for r in masterdata.new_user_outcomes(spark, wh).collect()} == {5: "forbidden", 6: None, 7: "username_taken"}
     audit = masterdata.audit_append(spark, wh).orderBy("log_id").collect()
     assert [(r.log_id, r.user_id, r.action, r.entity_id, r.details) for r in audit] == [
         (1, 1, "update", 1, "Gloves"), (2, 2, "update", 1, "Gloves"), (3, 1, "delete", 2, "Masks"), (4, 1, "create_user", None, "new")]
