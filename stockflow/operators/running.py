@@ -45,29 +45,32 @@ def prefix_sums(
     values: dict[str, Column],
     bucket: Column | None = None,
     inclusive: bool = True,
+    largest: bool = False,
 ) -> DataFrame:
     """Add a running sum per entry of ``values``, over the rows of the same key up to this row.
 
     ``inclusive=False`` leaves out the row itself. With ``bucket`` given, the
     sums are computed in two levels as described in the module docstring.
+    ``largest`` gives the largest value so far, 0 at least, instead of the sum.
     """
     end = Window.currentRow if inclusive else -1
     zero = F.lit(0)
+    total, joined = (F.max, lambda a, b: F.greatest(a, b, zero)) if largest else (F.sum, lambda a, b: a + b)
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-        return df.select("*", *[F.coalesce(F.sum(v).over(w), zero).alias(out) for out, v in values.items()])
+        return df.select("*", *[joined(F.coalesce(total(v).over(w), zero), zero).alias(out) for out, v in values.items()])
 
     df = df.select("*", bucket.alias("__bucket"), *[v.alias(f"__v_{out}") for out, v in values.items()])
     inner = Window.partitionBy(*keys, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = df.select("*", *[F.coalesce(F.sum(f"__v_{out}").over(inner), zero).alias(f"__l_{out}") for out in values])
-    totals = df.groupBy(*keys, "__bucket").agg(*[F.sum(f"__v_{out}").alias(f"__t_{out}") for out in values])
+    local = df.select("*", *[F.coalesce(total(f"__v_{out}").over(inner), zero).alias(f"__l_{out}") for out in values])
+    totals = df.groupBy(*keys, "__bucket").agg(*[total(f"__v_{out}").alias(f"__t_{out}") for out in values])
     before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(k).alias(f"__o_{k}") for k in [*keys, "__bucket"]],
-        *[F.coalesce(F.sum(f"__t_{out}").over(before), zero).alias(f"__off_{out}") for out in values],
+        *[F.coalesce(total(f"__t_{out}").over(before), zero).alias(f"__off_{out}") for out in values],
     )
     cond = [local[k].eqNullSafe(offsets[f"__o_{k}"]) for k in [*keys, "__bucket"]]
-    sums = [(F.col(f"__l_{out}") + F.col(f"__off_{out}")).alias(out) for out in values]
+    sums = [joined(F.col(f"__l_{out}"), F.col(f"__off_{out}")).alias(out) for out in values]
     kept = [c for c in df.columns if c not in values and c != "__bucket" and c not in {f"__v_{o}" for o in values}]
     return local.join(offsets, cond).select(*kept, *sums)
 
