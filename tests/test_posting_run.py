@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import random
 from datetime import date
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockflow.plans import posting, posting_run
 from stockflow.sources.tables import PERMISSION_FLAGS, warehouse
+from stockflow.sources.versions import latest_version
 from tests.helpers import doc, drawn, line, tables
 
 KINDS = [
@@ -176,3 +178,23 @@ def test_mixed_commands_equal_one_at_a_time(spark):
     draws = sorted(((r.doc_type, r.doc_id), (batches[r.batch_id].source_invoice_id, batches[r.batch_id].item_id), r.quantity)
                    for r in after.batch_consumptions.collect())
     assert draws == sorted(d for w in worlds for d in w["draws"])
+
+
+def test_two_desks_post_one_after_the_other(spark, scratch):
+    """Both start from one version; the second desk's run is refused and worked out again on the first one's."""
+    rng = random.Random(9)
+    worlds = [world(100 * n, rng) for n in range(1, 13)]
+    wh, turns = stored(spark, worlds)
+    users = [dict(user_id=u, role_id=1, is_active=True) for u in (1, 2)]
+    wh = wh.replace(posting_commands=wh.posting_commands.withColumn("user_id", F.col("seq") % 2 + 1), app_users=tables(spark, app_users=users).app_users)
+    got = {r.seq: r for r in posting_run.concurrent_posting(spark, wh, root=scratch).collect()}
+    alone, desk = copy.deepcopy(worlds), {n: "A" if n % 2 else "B" for n in range(1, len(turns) + 1)}
+    place = {id(w): i for i, w in enumerate(worlds)}
+    first = {n: apply_one(alone[place[id(turns[n - 1][0])]], *turns[n - 1][1:]) is None for n in desk if desk[n] == "B"}
+    for n in sorted(desk, key=lambda n: (desk[n], n)):
+        w, action, d = turns[n - 1]
+        reason = apply_one(w, action, d)
+        assert tuple(got[n]) == (n, desk[n], first.get(n, reason is None), reason is None, reason)
+    after = latest_version(spark, scratch, wh)
+    assert after.version == 2
+    assert dict(map(tuple, after.stock_items.select("item_id", "quantity").collect())) == {i: q for w in worlds for i, q in w["stock"].items()}
