@@ -37,6 +37,8 @@ WIDTH = 24
 ROUNDS = 2
 BATCH = 2048
 RATE = 0.5
+HIGHEST = 40
+ONES = np.ones(CLASS_COUNT, np.float32)
 VALUES = byte_values(seed=11)
 
 
@@ -80,40 +82,45 @@ class Network:
         self.out = self.parameters[inputs : inputs + outputs].reshape(WIDTH, CLASS_COUNT)
         self.bias = self.parameters[inputs + outputs :]
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rows = around + np.arange(len(SIDES)) * CLASS_COUNT
-        hidden = self.embed[rows[:, 0]]
+    def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, and each class's chance times some factor per row; ``near`` has one row per side."""
+        hidden = self.embed[near[0]]
         for side in range(1, len(SIDES)):
-            hidden += self.embed[rows[:, side]]
+            hidden += self.embed[near[side] + side * CLASS_COUNT]
         np.tanh(hidden, out=hidden)
+        # No score is above this, as hidden values lie between -1 and 1. Unless it is large, it stands in for each row's own maximum.
+        highest = (np.abs(self.out).sum(axis=0) + self.bias).max()
         raised = hidden @ self.out
-        raised += self.bias
-        raised -= raised.max(axis=1, keepdims=True)
-        return rows, hidden, raised
+        raised += self.bias - highest
+        if highest > HIGHEST:
+            raised -= raised.max(axis=1, keepdims=True)
+        return hidden, np.exp(raised, out=raised)
 
     def log_probability(self, own: np.ndarray, around: np.ndarray) -> np.ndarray:
         """Of every word's class, given its neighbours."""
         out = np.empty(len(own), np.float32)
         for at in range(0, len(own), BATCH):
-            _, _, raised = self.forward(around[at : at + BATCH])
+            _, raised = self.forward(around[at : at + BATCH].T.astype(np.intp))
             chosen = raised[np.arange(len(raised)), own[at : at + BATCH]]
-            out[at : at + BATCH] = chosen - np.log(np.exp(raised, out=raised).sum(axis=1))
+            out[at : at + BATCH] = np.log(np.maximum(chosen, np.finfo(np.float32).tiny)) - np.log(raised @ ONES)
         return out
 
     def learn(self, own: np.ndarray, around: np.ndarray) -> None:
         """Gradient steps on the cross-entropy of the masked words, ``BATCH`` at a time."""
         for at in range(0, len(own), BATCH):
-            chosen = own[at : at + BATCH]
-            rows, hidden, raised = self.forward(around[at : at + BATCH])
-            np.exp(raised, out=raised)
-            raised /= raised.sum(axis=1, keepdims=True)
-            raised[np.arange(len(chosen)), chosen] -= 1
-            raised *= RATE / len(chosen)
+            chosen, near = own[at : at + BATCH], around[at : at + BATCH].T.astype(np.intp)
+            step = np.float32(RATE / len(chosen))
+            hidden, raised = self.forward(near)
+            raised *= (step / (raised @ ONES))[:, None]
+            raised[np.arange(len(chosen)), chosen] -= step
             back = (raised @ self.out.T) * (1 - hidden * hidden)
             self.out -= hidden.T @ raised
             self.bias -= raised.sum(axis=0)
+            # Changes are summed per class first; that is faster than subtracting them row by row.
+            columns = back.T.astype(float)
             for side in range(len(SIDES)):
-                np.subtract.at(self.embed, rows[:, side], back)
+                change = [np.bincount(near[side], column, CLASS_COUNT) for column in columns]
+                self.embed[side * CLASS_COUNT : (side + 1) * CLASS_COUNT] -= np.stack(change, axis=1)
 
 
 def learn_all(network: Network, own: np.ndarray, around: np.ndarray, turn: int) -> None:
