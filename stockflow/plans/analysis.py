@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expiry import MICROS_PER_DAY, as_of_date, as_of_timestamp, expiry_micros_left, utc_date
 from stockflow.functions.text import utrim
+from stockflow.plans.commands import APPROVE_FLAG, actor_rights
 from stockflow.sources.tables import AMOUNT, warehouse
 
 OUTFLOWS = ("disbursement", "writeoff")
@@ -220,6 +221,40 @@ def supplier_performance(spark: SparkSession, source, as_of=None) -> DataFrame:
     )
 
 
+def approval_audit(spark: SparkSession, source) -> DataFrame:
+    """Documents whose audit trail has gaps or whose approver had no right to approve.
+
+    Findings: no_create_entry, no_approve_entry and no_cancel_entry (the trail
+    lacks what the status implies), other_approver (the latest approval entry
+    names someone else), no_right, and unknown_document for entries of
+    documents that don't exist. Entries are summed per document before the join.
+    """
+    wh = warehouse(spark, source)
+    families = list(APPROVE_FLAG)
+    action = F.col("action")
+    trail = wh.audit_entries.where(F.col("entity").isin(*families) & F.col("entity_id").isNotNull()).groupBy(
+        F.col("entity").alias("doc_type"), F.col("entity_id").alias("doc_id")
+    ).agg(
+        *[F.max(action == a).alias(f"_{a}") for a in ("create", "approve", "cancel")],
+        F.max_by(F.struct("user_id"), F.when(action == "approve", F.col("log_id"))).alias("_last"),
+    )
+    rights = actor_rights(wh).select(F.col("user_id").alias("approved_by"), *APPROVE_FLAG.values())
+    docs = wh.stock_documents.select("doc_type", "doc_id", "status", "approved_by").join(rights, "approved_by", "left")
+    both = docs.join(trail, ["doc_type", "doc_id"], "full")
+    approved = F.col("status") == "approved"
+    lacks = lambda a: ~F.coalesce(f"_{a}", F.lit(False))
+    right = F.coalesce(*[F.when(F.col("doc_type") == family, F.col(flag)) for family, flag in APPROVE_FLAG.items()], F.lit(False))
+    findings = F.array(
+        F.when(F.col("status").isNull(), "unknown_document"),
+        F.when(F.col("status").isNotNull() & lacks("create"), "no_create_entry"),
+        F.when(approved & lacks("approve"), "no_approve_entry"),
+        F.when((F.col("status") == "cancelled") & lacks("cancel"), "no_cancel_entry"),
+        F.when(approved & ~lacks("approve") & ~F.col("_last.user_id").eqNullSafe(F.col("approved_by")), "other_approver"),
+        F.when(approved & ~right, "no_right"),
+    )
+    return both.select("doc_type", "doc_id", F.explode(F.array_compact(findings)).alias("finding")).distinct()
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB, tables as views)
 
 ITEM_MOVEMENT_REPORT_SQL = """
@@ -310,3 +345,24 @@ SELECT p.partner_id AS supplier_id, partner_name AS supplier_name,
        CAST(coalesce(expired, 0) AS BIGINT) AS expired_units, CASE WHEN usual <> 0 THEN value::DOUBLE / usual END AS price_index
 FROM trade_partners p LEFT JOIN v USING (partner_id) LEFT JOIN w USING (partner_id) WHERE partner_kind = 'supplier'
 """
+
+APPROVAL_AUDIT_SQL = """
+WITH d AS (
+  SELECT s.*, coalesce(CASE s.doc_type WHEN 'purchase' THEN r.can_approve_purchases WHEN 'disbursement' THEN r.can_approve_disbursements
+                       WHEN 'writeoff' THEN r.can_approve_writeoffs END, false) AS ok
+  FROM stock_documents s LEFT JOIN app_users u ON u.user_id = s.approved_by LEFT JOIN access_roles r USING (role_id)
+),
+a AS (SELECT * FROM audit_entries WHERE entity IN ('purchase', 'disbursement', 'writeoff') AND entity_id IS NOT NULL),
+latest AS (SELECT entity, entity_id, user_id FROM a WHERE action = 'approve' QUALIFY row_number() OVER (PARTITION BY entity, entity_id ORDER BY log_id DESC) = 1)
+SELECT doc_type, doc_id, 'no_create_entry' AS finding FROM d
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE entity = doc_type AND entity_id = doc_id AND action = 'create')
+UNION SELECT doc_type, doc_id, 'no_approve_entry' FROM d
+WHERE status = 'approved' AND NOT EXISTS (SELECT 1 FROM a WHERE entity = doc_type AND entity_id = doc_id AND action = 'approve')
+UNION SELECT doc_type, doc_id, 'no_cancel_entry' FROM d
+WHERE status = 'cancelled' AND NOT EXISTS (SELECT 1 FROM a WHERE entity = doc_type AND entity_id = doc_id AND action = 'cancel')
+UNION SELECT doc_type, doc_id, 'other_approver' FROM d JOIN latest ON entity = doc_type AND entity_id = doc_id
+WHERE status = 'approved' AND user_id IS DISTINCT FROM approved_by
+UNION SELECT doc_type, doc_id, 'no_right' FROM d WHERE status = 'approved' AND NOT ok
+UNION SELECT entity, entity_id, 'unknown_document' FROM a
+WHERE NOT EXISTS (SELECT 1 FROM stock_documents WHERE doc_type = entity AND doc_id = entity_id)
+"""
