@@ -14,6 +14,7 @@ per combination of votes and features, at most a few hundred rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,24 +40,67 @@ ASSIGNED = (
 )
 CANDIDATE = ASSIGNED + WORD
 BEFORE = 24
+# Long texts are cut into parts of so many characters to copy from, as finding a place takes time from the start of a string.
+PART = 1000
+RANKED = "struct<start:int,rank:int,end:int>"
 LABELERS = ("pattern", "name", "context")
 FEATURES = ("hex", "long", "mixed", "named", "assigned", "quoted")
 
 
-def found(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as structs of start, end (code points) and value."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
+def gathered(items: Column, state: dict[str, Column], step: Callable[[Column, Column], dict[str, Column]], kind: str) -> Column:
+    """Go through an array in order with a running state; what each step puts out, as one array.
 
-    def add(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
-        end = begin + F.length(match["value"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), match["value"].alias("value")))).alias("spans"))
+    ``step`` returns the new values of the state and under ``out`` an array with
+    elements of type ``kind``. Every step copies the state and all output so far,
+    so items are taken in blocks of about the square root of their number, and each
+    block's output is appended to the whole once. Keep what is put out small, such
+    as places, and look up texts afterwards.
+    """
+    none = F.array().cast(f"array<{kind}>")
+    names = list(state)
+
+    def block(whole: Column, some: Column) -> Column:
+        def add(now: Column, item: Column) -> Column:
+            new = step(now, item)
+            return F.struct(*[new[n].alias(n) for n in names], F.concat(now["out"], new["out"]).alias("out"))
+
+        start = F.struct(*[whole[n].alias(n) for n in names], none.alias("out"))
+        return F.aggregate(some, start, add, lambda end: F.struct(*[end[n].alias(n) for n in names], F.concat(whole["out"], F.array(end["out"])).alias("out")))
+
+    def blocks(all_items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_items))).cast("int")
+        return F.when(F.size(all_items) > 0, F.transform(F.sequence(F.lit(1), F.size(all_items), F.greatest(size, F.lit(1))), lambda i: F.slice(all_items, i, size)))
+
+    # An array of one element names a value, so that it is worked out once.
+    cut = F.get(F.transform(F.array(items), blocks), 0)
+    start = F.struct(*[v.alias(n) for n, v in state.items()], F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.coalesce(F.aggregate(cut, start, block, lambda end: F.flatten(end["out"])), none)
+
+
+def found(text: Column, pattern: str, right: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Leftmost non-overlapping matches whose value is ``right``.
 
+    Structs of start, end (code points), value and before, up to ``BEFORE``
+    characters in front of the match.
+    """
+    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     # The last gap has no match after it.
     matches = F.filter(F.arrays_zip(gaps.alias("gap"), values.alias("value")), lambda m: m["value"].isNotNull())
-    return F.aggregate(matches, start, add, lambda state: state["spans"])
+
+    def step(state: Column, match: Column) -> dict[str, Column]:
+        begin = state["at"] + F.length(match["gap"])
+        return {"at": begin + F.length(match["value"]), "out": F.array(begin)}
+
+    def spans(matches: Column) -> Column:
+        # What stands before a match may reach back over the match before it.
+        earlier = F.concat(F.array(F.struct(F.lit("").alias("gap"), F.lit("").alias("value"))), matches)
+        placed = F.arrays_zip(matches.alias("match"), earlier.alias("last"), gathered(matches, {"at": F.lit(0)}, step, "int").alias("start"))
+        kept = F.filter(placed, lambda p: p["start"].isNotNull() & right(p["match"]["value"]))
+        return F.transform(kept, lambda p: F.struct(
+            p["start"].alias("start"), (p["start"] + F.length(p["match"]["value"])).alias("end"), p["match"]["value"].alias("value"),
+            F.right(F.concat(p["last"]["gap"], p["last"]["value"], p["match"]["gap"]), F.lit(BEFORE)).alias("before")))
+
+    return F.get(F.transform(F.array(matches), spans), 0)
 
 
 def _digits(value: Column) -> Column:
@@ -79,17 +123,17 @@ def _ranked(spans: Column, rank: int) -> Column:
 
 def fixed_spans(text: Column) -> Column:
     """E-mail, IP, card and phone spans: an array of start, rank (place in ``KINDS``), end."""
-    digits = lambda s: F.length(_digits(s["value"]))
+    digits = lambda v: F.length(_digits(v))
     rules = (
-        (EMAIL, text.contains("@"), lambda s: F.lit(True)),
-        (IP, text.rlike(r"[0-9]\.[0-9]"), lambda s: F.forall(F.split(s["value"], r"\."), lambda p: p.rlike("^0*[0-9]{1,3}$") & (F.right(p, F.lit(3)).cast("int") <= 255))),
-        (CARD, text.rlike(r"[0-9][\x20-]?[0-9]"), lambda s: digits(s).between(14, 19) & _luhn(_digits(s["value"]))),
-        (PHONE, text.contains("+"), lambda s: digits(s).between(10, 15)),
+        (EMAIL, text.contains("@"), lambda v: F.lit(True)),
+        (IP, text.rlike(r"[0-9]\.[0-9]"), lambda v: F.forall(F.split(v, r"\."), lambda p: p.rlike("^0*[0-9]{1,3}$") & (F.right(p, F.lit(3)).cast("int") <= 255))),
+        (CARD, text.rlike(r"[0-9][\x20-]?[0-9]"), lambda v: digits(v).between(14, 19) & _luhn(_digits(v))),
+        (PHONE, text.contains("+"), lambda v: digits(v).between(10, 15)),
     )
-    empty = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    empty = F.array().cast(f"array<{RANKED}>")
     parts = []
     for rank, (pattern, possible, right) in enumerate(rules):
-        parts.append(F.when(possible, _ranked(F.filter(found(text, pattern), right), rank)).otherwise(empty))
+        parts.append(F.when(possible, _ranked(found(text, pattern, right), rank)).otherwise(empty))
     return F.array_sort(F.concat(*parts))
 
 
@@ -101,8 +145,7 @@ def candidates(text: Column) -> Column:
     A vote is 1 (private), 0 (not) or -1 (no opinion).
     """
     def judged(s: Column) -> Column:
-        value = s["value"]
-        before = F.lower(F.substring(text, F.greatest(s["start"] + 1 - BEFORE, F.lit(1)), F.least(s["start"], F.lit(BEFORE))))
+        value, before = s["value"], F.lower(s["before"])
         named = before.rlike(r"(?:^|[^\p{L}])(?:" + "|".join(NAMES) + r")[^\p{L}0-9]{0,5}$")
         assigned = before.rlike(r"[=:][\x20\"']{0,3}$")
         quoted = before.rlike(r"[\"']$")
@@ -178,9 +221,24 @@ def all_spans(base: Column, found_candidates: Column, weights: list[float] | Non
     if weights is None:
         return base
     score = lambda c: sum((c["features"][n] * w for n, w in zip(FEATURES, weights)), F.lit(weights[-1]))
-    free = lambda c: ~F.exists(base, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
-    added = _ranked(F.filter(found_candidates, lambda c: (score(c) > 0) & free(c)), len(KINDS))
-    return F.array_sort(F.concat(base, F.coalesce(added, F.array().cast("array<struct<start:int,rank:int,end:int>>"))))
+    none = F.array().cast(f"array<{RANKED}>")
+    accepted = F.coalesce(_ranked(F.filter(found_candidates, lambda c: score(c) > 0), len(KINDS)), none)
+
+    # In order of start, an accepted candidate waits until the next span begins behind it.
+    # Candidates don't overlap each other, so no more than one waits; the last entry only lets it go.
+    def step(state: Column, s: Column) -> dict[str, Column]:
+        fixed = s["rank"] < len(KINDS)
+        passed = F.filter(state["waiting"], lambda w: w["end"] <= s["start"])
+        waits = ~fixed & (s["start"] >= state["reach"])
+        return {
+            "reach": F.when(fixed, F.greatest(state["reach"], s["end"])).otherwise(state["reach"]),
+            "waiting": F.when(waits, F.array(s)).otherwise(none),
+            "out": F.when(fixed, F.concat(passed, F.array(s))).otherwise(passed),
+        }
+
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(len(KINDS)).alias("rank"), F.lit(2**31 - 1).alias("end"))
+    merged = gathered(F.array_sort(F.concat(base, accepted, F.array(last))), {"reach": F.lit(0), "waiting": none}, step, RANKED)
+    return F.when(F.size(accepted) > 0, merged).otherwise(base)
 
 
 def as_text(spans: Column) -> Column:
@@ -199,20 +257,31 @@ def redact(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in brackets; spans that overlap become one. Null stays null."""
     ready(docs.sparkSession)
     weights = learn_secrets(mark(docs.select("text")))
-    text = F.col("text")
-    names = F.array(*[F.lit(f"[{k}]") for k in (*KINDS, "secret")])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        out = F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], between, F.get(names, s["rank"])))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
-
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    spans = all_spans(F.col("__base"), F.col("__candidates"), weights)
-    marked = docs.withColumns({"__base": fixed_spans(F.coalesce(text, F.lit(""))), "__candidates": candidates(F.coalesce(text, F.lit("")))})
-    cleaned = marked.withColumn("__spans", spans).withColumn("text", F.when(F.size("__spans") > 0, F.aggregate("__spans", start, step, rest)).otherwise(text))
-    return cleaned.select(*docs.columns)
+    text = F.coalesce("text", F.lit(""))
+    names = F.array(*[F.lit(f"[{k}]") for k in (*KINDS, "secret")], F.lit(""))
+
+    def cleaned(parts: Column) -> Column:
+        """The text with its spans replaced; ``parts`` is the text in parts of ``PART`` characters."""
+        def between(a: Column, b: Column) -> Column:
+            first = F.floor(a / PART).cast("int")
+            held = F.slice(parts, first + 1, F.floor((b - 1) / PART).cast("int") - first + 1)
+            return F.when(b > a, F.substring(F.array_join(held, ""), a % PART + 1, b - a)).otherwise("")
+
+        def step(state: Column, s: Column) -> dict[str, Column]:
+            return {"at": F.greatest(state["at"], s["end"]), "out": F.array(state["at"])}
+
+        # What follows the last span comes before an empty span at the end of the text.
+        end = F.struct(F.length(text).alias("start"), F.lit(len(KINDS) + 1).alias("rank"), F.length(text).alias("end"))
+        spans = F.concat(F.col("__spans"), F.array(end))
+        placed = F.arrays_zip(spans.alias("span"), gathered(spans, {"at": F.lit(0)}, step, "int").alias("at"))
+        new = F.transform(placed, lambda p: F.when(p["span"]["start"] >= p["at"], F.concat(between(p["at"], p["span"]["start"]), F.get(names, p["span"]["rank"]))))
+        return F.array_join(new, "")
+
+    marked = docs.withColumns({"__base": fixed_spans(text), "__candidates": candidates(text)})
+    marked = marked.withColumn("__spans", all_spans(F.col("__base"), F.col("__candidates"), weights))
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    new = F.when(F.size("__spans") > 0, F.get(F.transform(F.array(parts), cleaned), 0)).otherwise(F.col("text"))
+    return marked.withColumn("text", new).select(*docs.columns)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 from stockflow.llm.private_data import KINDS, personal_data, redact
 
@@ -78,3 +79,18 @@ def test_values_of_telling_names_need_no_digits_or_length(spark):
     texts += [f"password={i:x}b7db7aa4a5fcc7830{i}a and order {10_000_000 + i} of page-{i:06}" for i in range(50)]
     clean = {r.i: r.text for r in redact(spark.createDataFrame(list(enumerate(texts)), "i int, text string")).collect()}
     assert [clean[i] for i in range(6)] == ["password: [secret].", "pwd=[secret]", "Her pin: [secret], she said", 'secret = "[secret]"', *texts[4:6]]
+
+
+def test_time_grows_with_the_length_of_a_text(spark, tmp_path):
+    # Made-up numbers and addresses that belong to nobody.
+    numbers = " ".join(str(10_000_000 + i) for i in range(200_000))
+    mixed = " ".join(f"a{i}@b.cd 4111 1111 1111 1111; pin: {i:04} x{i:09}" for i in range(20_000))
+    docs = spark.createDataFrame([(0, numbers), (1, mixed)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    started = time.monotonic()
+    rows = {r.doc_id: r for r in personal_data(spark, str(tmp_path)).collect()}
+    clean = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert time.monotonic() - started < 120
+    check(rows[0], numbers)
+    assert len(check(rows[1], mixed)) >= 20_000
+    assert clean[1].startswith("[email] [card]; pin: [secret] ") and clean[1].count("[email] [card]; pin: [secret]") == 20_000
