@@ -67,7 +67,8 @@ def test_search_join_equals_brute_force(spark, sf01):
                 if q:
                     want.add((r.query_id, cid))
         counts[r.query_id] = n
-    got = {(r.query_id, r.match_id) for r in search.search_join(spark, sf01).collect()}
-    assert got == want
-    got_counts = {r.query_id: r.hits for r in search.prefix_search(spark, sf01).collect()}
-    assert got_counts == counts
+    # With 7 names at once, most keys are split.
+    for at_once in (search.NAMES_AT_ONCE, 7):
+        got = [(r.query_id, r.match_id) for r in search.search_join(spark, sf01, at_once).collect()]
+        assert len(got) == len(want) and set(got) == want
+        assert {r.query_id: r.hits for r in search.prefix_search(spark, sf01, at_once).collect()} == counts
