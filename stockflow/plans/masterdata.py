@@ -3,11 +3,10 @@
 Requests take effect one at a time in ``request_id`` order, each seeing what the
 earlier ones did: whoever is switched off can't act until switched on again, a
 deleted item can't be edited, and a new user can act, be switched and block a
-username. Only requests that add or switch users change who may act. They are
-settled in rounds: a request is decided once everything before it that concerns
-its user, its target or its name is, so the earliest open one always is. There are
-few rounds, as only switches between users with that right wait for each other.
-All other requests are then decided at once.
+username. Only requests that add or switch users change who may act. Those by
+users who may manage users depend on each other, so they are decided first, in
+order, one long stretch after another. All other requests are then decided at
+once.
 """
 
 from __future__ import annotations
@@ -20,15 +19,18 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.expiry import as_of_timestamp
 from stockflow.functions.text import UNSIGNED_DECIMAL_PATTERN, UNSIGNED_INTEGER_PATTERN, clean_number_text, utrim
+from stockflow.operators import user_requests
 from stockflow.operators.running import dense_ordered_ids, prefix_sums, value_range
 from stockflow.plans.posting import audit_rows, warehouse
-from stockflow.session import checkpoint_dir
+from stockflow.session import checkpoint_dir, ship_by_value
 from stockflow.sources.tables import MONEY, PERMISSION_FLAGS, SCHEMAS, Warehouse, table_path
 from stockflow.sources.versions import REMOVED, Run, default_root, post, version_dir
 
 DEFAULT_UNIT = "piece"
 OUTCOME = ("request_id", "request_kind", "reason", "target_id")
 USER_REQUESTS = ("add_user", "toggle_user")
+# Requests by users who may manage users that are decided in one task, in order.
+REQUESTS_AT_ONCE = 50_000
 
 
 def _max_id(df: DataFrame, column: str) -> Column:
@@ -43,82 +45,78 @@ def _blank(column: str) -> Column:
 
 
 def _users(wh: Warehouse, settled: DataFrame) -> DataFrame:
-    """All users with their rights and first flag: stored ones, and those added before the first open addition."""
+    """All users with their rights and first flag; new ones with the request that made them."""
     roles = wh.access_roles.select("role_id", *[F.coalesce(f, F.lit(False)).alias(f) for f in PERMISSION_FLAGS])
-    first_open = settled.where("request_kind = 'add_user' and open").agg(F.min("request_id").alias("m")).scalar()
-    added = settled.where("request_kind = 'add_user' and not open and reason is null")
-    added = added.where(F.col("request_id") < F.coalesce(first_open, F.lit((1 << 63) - 1)))
-    added = dense_ordered_ids(added.select("request_id", "role_id"), ["request_id"], _max_id(wh.app_users, "user_id"), "user_id")
+    added = settled.where("made is not null").select(F.col("made").alias("user_id"), F.lit(True).alias("is_active"), "role_id", F.col("request_id").alias("since"))
     stored = wh.app_users.select("user_id", "is_active", "role_id", F.lit(None).cast("long").alias("since"))
-    every = stored.unionByName(added.select("user_id", F.lit(True).alias("is_active"), "role_id", F.col("request_id").alias("since")))
-    return every.join(roles, "role_id", "left").fillna(False, PERMISSION_FLAGS)
+    return stored.unionByName(added).join(roles, "role_id", "left").fillna(False, PERMISSION_FLAGS)
 
 
 def _standing(requests: DataFrame, users: DataFrame, settled: DataFrame) -> DataFrame:
-    """``requests`` with their user's rights, whether the user is active by then, and whether that is still open."""
-    switches = settled.where("request_kind = 'toggle_user' and (open or reason is null)").select(
-        F.col("target_user_id").alias("user_id"), "request_id", F.lit(True).alias("switch"), "open")
-    asked = requests.select("user_id", "request_id", F.lit(False).alias("switch"), F.lit(False).alias("open"))
-    sums = {"_flips": (F.col("switch") & ~F.col("open")).cast("long"), "_unsure": F.col("open").cast("long")}
-    seen = prefix_sums(asked.unionByName(switches), ["user_id"], [F.col("request_id")], sums, value_range("request_id"), inclusive=False)
-    seen = seen.where("not switch").select("request_id", "_flips", "_unsure")
+    """``requests`` with their user's rights and whether the user is active by then."""
+    switches = settled.where("request_kind = 'toggle_user' and reason is null").select(F.col("target_user_id").alias("user_id"), "request_id", F.lit(1).alias("switch"))
+    asked = requests.select("user_id", "request_id", F.lit(0).alias("switch"))
+    seen = prefix_sums(asked.unionByName(switches), ["user_id"], [F.col("request_id")], {"_flips": F.col("switch")}, value_range("request_id"), inclusive=False)
+    # A switch itself is never among ``requests``.
+    seen = seen.select("request_id", "_flips")
     actor = users.select("user_id", F.col("is_active").alias("_first"), F.col("since").alias("_since"), *PERMISSION_FLAGS)
     found = requests.join(seen, "request_id").join(actor, "user_id", "left")
-    exists = F.coalesce(F.col("_since") < F.col("request_id"), F.col("_first").isNotNull() & F.col("_since").isNull())
+    exists = F.coalesce(F.col("_since") < F.col("request_id"), F.col("_first").isNotNull())
     active = exists & F.coalesce(F.col("_first") != (F.col("_flips") % 2 == 1), F.lit(False))
-    return found.withColumns({"exists": exists, "active": active, "unsure": F.col("_unsure") > 0}).drop("_flips", "_unsure", "_first", "_since")
+    return found.withColumn("active", active).drop("_flips", "_first", "_since")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """The rows of a round, written and read again; a checkpoint would keep the size estimates of all rounds before."""
-    path = f"{checkpoint_dir(rows.sparkSession)}/rounds-{uuid4().hex}"
-    rows.write.parquet(path)
+def _stored(rows: DataFrame, *folders: str) -> DataFrame:
+    """The rows, written and read again; a checkpoint would keep the size estimates of all steps before."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/requests-{uuid4().hex}"
+    rows.write.partitionBy(*folders).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _settle_users(wh: Warehouse, requests: DataFrame) -> DataFrame:
-    """Decide every request that adds or switches a user."""
-    columns = ["request_id", "request_kind", "user_id", "target_user_id", "role_id", "name", "full_name"]
-    stored_names = wh.app_users.select(F.col("username").alias("name"), F.lit(True).alias("_stored")).distinct()
-    roles = wh.access_roles.select("role_id", F.lit(True).alias("_role")).distinct()
-    asked = requests.where(F.col("request_kind").isin(*USER_REQUESTS)).select(*columns).withColumns({"name": utrim("name"), "full_name": utrim("full_name")})
-    asked = asked.join(stored_names, "name", "left").join(roles, "role_id", "left")
-    asked = _stored(asked.withColumns({"open": F.lit(True), "reason": F.lit(None).cast("string")}))
-    add = F.col("request_kind") == "add_user"
-    while not asked.where("open").isEmpty():
-        users = _users(wh, asked)
-        now = _standing(asked, users, asked)
-        target = users.select(F.col("user_id").alias("target_user_id"), F.lit(True).alias("_target"), F.col("since").alias("_made"))
-        now = now.join(target, "target_user_id", "left")
-        first_open = asked.where("request_kind = 'add_user' and open").agg(F.min("request_id").alias("m")).scalar()
-        more_users = F.coalesce(F.col("request_id") > first_open, F.lit(False))
-        there = F.coalesce(F.col("_target") & (F.col("_made").isNull() | (F.col("_made") < F.col("request_id"))), F.lit(False))
-        same_name = Window.partitionBy("request_kind", "name").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-        taken = F.coalesce(F.col("_stored"), F.max(~F.col("open") & F.col("reason").isNull()).over(same_name), F.lit(False))
-        name_open = F.coalesce(F.max("open").over(same_name), F.lit(False))
-        # None: accepted; "?": waits for an earlier request.
-        verdict = (
-            F.when(~F.col("exists"), F.when(more_users, "?").otherwise("forbidden"))
-            .when(~F.col("can_manage_users"), "forbidden")
-            .when(F.col("unsure"), "?").when(~F.col("active"), "forbidden")
-            .when(add, F.when(_blank("name") | _blank("full_name") | F.col("role_id").isNull(), "missing_field")
-                  .when(taken, "name_taken").when(name_open, "?").when(F.col("_role").isNull(), "unknown_role"))
-            .when(F.col("target_user_id") == F.col("user_id"), "own_account")
-            .when(~there, F.when(more_users, "?").otherwise("not_found"))
-        )
-        now = now.withColumn("verdict", F.when(F.col("open"), verdict))
-        waits = F.col("open") & F.coalesce(F.col("verdict") == "?", F.lit(False))
-        asked = _stored(now.select(
-            *columns, "_stored", "_role", waits.alias("open"),
-            F.when(waits, F.lit(None)).when(F.col("open"), F.col("verdict")).otherwise(F.col("reason")).alias("reason"),
-        ))
-    return asked
+def _settle_users(wh: Warehouse, requests: DataFrame, at_once: int) -> DataFrame:
+    """Decide every request that adds or switches a user; ``made`` is the id of a new user."""
+    ship_by_value(user_requests)
+    roles = wh.access_roles.select("role_id", F.coalesce("can_manage_users", F.lit(False)).alias("manages"))
+    users = wh.app_users.join(roles, "role_id", "left").select("user_id", "username", F.struct("is_active", F.coalesce("manages", F.lit(False)).alias("manages")).alias("stands"))
+    asked = requests.where(F.col("request_kind").isin(*USER_REQUESTS)).select(
+        "request_id", "request_kind", "user_id", "target_user_id", "role_id", utrim("name").alias("name"), utrim("full_name").alias("full_name"))
+    # Whoever is stored without the right to manage users never gets it.
+    without = users.where("not stands.manages").select("user_id")
+    open_ = asked.join(without, "user_id", "left_anti").join(roles, "role_id", "left").select(
+        "request_id", "request_kind", "user_id", "target_user_id", "name", "manages",
+        (_blank("name") | _blank("full_name") | F.col("role_id").isNull()).alias("missing"), "role_id")
+    open_ = dense_ordered_ids(open_, ["request_id"], -1, "place").withColumn("stretch", F.floor(F.col("place") / at_once)).drop("place")
+    open_ = _stored(open_, "stretch")
+    last = open_.agg(F.max("stretch")).first()[0]
+    decided = []
+    for stretch in range(0 if last is None else last + 1):
+        actor = users.select("user_id", F.col("stands").alias("actor"))
+        target = users.select(F.col("user_id").alias("target_user_id"), F.col("stands").alias("target"))
+        names = users.select(F.col("username").alias("name"), F.lit(True).alias("taken")).distinct()
+        now = open_.where(F.col("stretch") == stretch)
+        highest = users.agg(F.coalesce(F.max("user_id"), F.lit(0))).first()[0]
+        told = now.join(actor, "user_id", "left").join(target, "target_user_id", "left").join(names, "name", "left")
+        found = _stored(told.groupBy("stretch").applyInArrow(user_requests.decide(highest), user_requests.DECISION))
+        decided.append(found)
+        if stretch < last:
+            now = now.join(found, "request_id").where("reason is null")
+            odd = now.where("request_kind = 'toggle_user'").groupBy(F.col("target_user_id").alias("user_id")).agg((F.count("*") % 2 == 1).alias("odd"))
+            made = now.where("made is not null").select(
+                F.col("made").alias("user_id"), F.col("name").alias("username"), F.struct(F.lit(True).alias("is_active"), "manages").alias("stands"))
+            flag = F.col("stands.is_active") != F.coalesce("odd", F.lit(False))
+            users = _stored(users.unionByName(made).join(odd, "user_id", "left").select(
+                "user_id", "username", F.struct(flag.alias("is_active"), "stands.manages").alias("stands")))
+    if not decided:
+        return asked.withColumns({"reason": F.lit("forbidden"), "made": F.lit(None).cast("long")})
+    decided = reduce(DataFrame.unionByName, decided).withColumn("_decided", F.lit(True))
+    settled = asked.join(decided, "request_id", "left")
+    return _stored(settled.withColumn("reason", F.when(F.col("_decided"), F.col("reason")).otherwise("forbidden")).drop("_decided"))
 
 
 # ------------------------------------------------------------ the run
 
 
-def master_requests_run(spark: SparkSession, source, as_of=None, kinds: tuple[str, ...] = ()) -> Run:
+def master_requests_run(spark: SparkSession, source, as_of=None, kinds: tuple[str, ...] = (), at_once: int = REQUESTS_AT_ONCE) -> Run:
     """Apply the requests of ``master_requests``, or those of some kinds, in order.
 
     Edits set name, reorder level, notes and unit, and the price only with that
@@ -130,7 +128,7 @@ def master_requests_run(spark: SparkSession, source, as_of=None, kinds: tuple[st
     requests = wh.master_requests
     if kinds:
         requests = requests.where(F.col("request_kind").isin(*kinds))
-    settled = _settle_users(wh, requests)
+    settled = _settle_users(wh, requests, at_once)
     users = _users(wh, settled).checkpoint()
     others = _standing(requests.where(~F.col("request_kind").isin(*USER_REQUESTS)), users, settled)
 

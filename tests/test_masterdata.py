@@ -118,3 +118,21 @@ def test_changes_are_stored_with_their_audit_rows(spark, scratch):
     assert not after.app_users.where("user_id = 2").first().is_active
     only = masterdata.create_partners(spark, wh, root=f"{scratch}/only").collect()
     assert {(r.request_id, r.accepted) for r in only} == {(2, True), (4, True)}
+
+
+def test_long_chains_of_switches_take_few_steps(spark, monkeypatch):
+    """Two managers who switch each other on and off, and the users they add, in stretches of two lengths."""
+    steps, store = [], masterdata._stored
+    monkeypatch.setattr(masterdata, "_stored", lambda *a: steps.append(a) or store(*a))
+    deal = random.Random(7)
+    requests = [(1, "toggle_user", dict(target_user_id=4)), (1, "add_user", dict(name="boss2", full_name="B", role_id=1))]
+    requests += [(4 - 3 * (i % 2), "toggle_user", dict(target_user_id=deal.choice([1, 4, 6, 7, 2]))) for i in range(30)]
+    requests += [(deal.choice([1, 4, 6, 7]), "add_user", dict(name=deal.choice(["n1", "n2", "n3"]), full_name="F", role_id=1)) for _ in range(8)]
+    wh = world(spark, requests)
+    want, active, _ = plain_users(requests)
+    for at_once in (15, 1_000):
+        steps.clear()
+        run = masterdata.master_requests_run(spark, wh, at_once=at_once)
+        assert outcomes(run) == want
+        assert {r.user_id: r.is_active for r in run.warehouse(wh).app_users.collect()} == active
+    assert len(steps) <= 3
