@@ -6,10 +6,13 @@ import copy
 import random
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stockflow.operators import item_replay
 from stockflow.plans import posting, posting_run
+from stockflow.session import stored as stored_rows
 from stockflow.sources.tables import PERMISSION_FLAGS, warehouse
 from stockflow.sources.versions import latest_version
 from tests.helpers import doc, drawn, line, tables
@@ -198,3 +201,30 @@ def test_two_desks_post_one_after_the_other(spark, scratch):
     after = latest_version(spark, scratch, wh)
     assert after.version == 2
     assert dict(map(tuple, after.stock_items.select("item_id", "quantity").collect())) == {i: q for w in worlds for i, q in w["stock"].items()}
+
+
+def test_an_item_may_span_arrow_batches():
+    """A task's rows are read one after another, wherever its Arrow batches end."""
+    def row(item, kind, **values):
+        return dict.fromkeys(item_replay.Row._fields) | dict(item_id=item, kind=kind) | values
+
+    rows = [
+        row(1, "balance", quantity=5), row(1, "batch", batch_id=7, quantity=5),
+        row(1, "approve_out", seq=1, st="A", doc_type="disbursement", doc_id=3, demand=2, first_detail_id=1),
+        row(2, "balance", quantity=4),
+    ]
+    schema = pa.schema([(n, pa.string() if n in ("kind", "st", "doc_type", "batch_number") else pa.int64()) for n in item_replay.Row._fields])
+    found = item_replay.settle_items(pa.RecordBatch.from_pylist([r], schema=schema) for r in rows)
+    left = {(r["rec"], r["item_id"]): (r["a"], r["b"]) for b in found for r in b.to_pylist() if r["rec"] in ("balance", "batch")}
+    assert left == {("balance", 1): (3, None), ("batch", 1): (7, 3), ("balance", 2): (4, None)}
+
+
+def test_stored_rows_keep_no_growing_constraints(spark):
+    """Planning a loop's next turn must not get slower with every turn."""
+    known = []
+    rows = spark.range(5).select("id", F.lit("U").alias("st"))
+    for turn in range(4):
+        rows = stored_rows(rows.select("id", F.when(F.col("id") == turn, F.lit("A")).otherwise(F.col("st")).alias("st")))
+        known.append(rows._jdf.queryExecution().optimizedPlan().constraints().size())
+    assert known == [0] * 4
+    assert {r.id: r.st for r in rows.collect()} == {0: "A", 1: "A", 2: "A", 3: "A", 4: "U"}
