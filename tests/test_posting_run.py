@@ -203,6 +203,23 @@ def test_two_desks_post_one_after_the_other(spark, scratch):
     assert dict(map(tuple, after.stock_items.select("item_id", "quantity").collect())) == {i: q for w in worlds for i, q in w["stock"].items()}
 
 
+def test_a_chain_of_reversals_settles_at_once(spark, monkeypatch):
+    """Every reversal on an item hangs on those before it; their number must not set the number of turns."""
+    purchases = [("purchase", n) for n in range(1, 13)]
+    lines = {p: [(7, 10, date(2027, 1, p[1]))] for p in purchases} | {("disbursement", 1): [(7, 15, None)]}
+    w = {"stock": {7: 0}, "docs": dict.fromkeys(lines, "draft"), "lines": lines, "batches": {}, "draws": [], "commands": []}
+    for p in purchases:
+        apply_one(w, "approve", p)
+    w["commands"] = [("approve", ("disbursement", 1)), *[("unapprove", p) for p in purchases]]
+    wh, turns = stored(spark, [w])
+    turns_taken = []
+    monkeypatch.setattr(posting_run, "stored", lambda rows: turns_taken.append(1) or stored_rows(rows))
+    got = {r.seq: r.reason for r in posting_run.post_command_batch_run(spark, wh).outcomes.collect()}
+    assert got == {n: apply_one(w, action, d) for n, (_, action, d) in enumerate(turns, 1)}
+    assert list(got.values()).count("batch_consumed") == 2
+    assert len(turns_taken) <= 4
+
+
 def test_an_item_may_span_arrow_batches():
     """A task's rows are read one after another, wherever its Arrow batches end."""
     def row(item, kind, **values):
