@@ -245,3 +245,19 @@ def test_stored_rows_keep_no_growing_constraints(spark):
         known.append(rows._jdf.queryExecution().optimizedPlan().constraints().size())
     assert known == [0] * 4
     assert {r.id: r.st for r in rows.collect()} == {0: "A", 1: "A", 2: "A", 3: "A", 4: "U"}
+
+
+def test_a_run_reads_only_the_stock_that_its_commands_can_touch(spark):
+    """Used-up batches and old draws are left aside, unless a reversal asks for them."""
+    batch = lambda n, quantity, source: dict(batch_id=n, item_id=1, quantity=quantity, source_invoice_id=source)
+    draw = lambda n, doc_id, batch_id: dict(consumption_id=n, doc_type="disbursement", doc_id=doc_id, batch_id=batch_id, quantity=5)
+    wh = tables(
+        spark, stock_items=[dict(item_id=1, quantity=9)],
+        item_batches=[batch(1, 9, 50), batch(2, 0, 50), batch(3, 0, 51), batch(4, 0, 52)],
+        batch_consumptions=[draw(1, 7, 2), draw(2, 8, 3), draw(3, 7, 4), draw(4, 7, 1)])
+    events = spark.createDataFrame(
+        [(1, "unapprove_disbursement", "disbursement", 8), (1, "unapprove_purchase", "purchase", 52), (1, "approve_out", "disbursement", 9)],
+        "item_id long, kind string, doc_type string, doc_id long")
+    found = posting_run._item_state(wh, events).select("kind", "batch_id", "quantity").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("balance", None, 9), ("batch", 1, 9), ("batch", 3, 0), ("batch", 4, 0), ("consumption", 3, 5), ("consumption", 4, 5)], key=str)
