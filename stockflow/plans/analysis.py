@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.expiry import MICROS_PER_DAY, as_of_date, as_of_timestamp, expiry_micros_left, utc_date
 from stockflow.functions.text import utrim
 from stockflow.plans.commands import APPROVE_FLAG, actor_rights
+from stockflow.session import small_parts, stored
 from stockflow.sources.tables import AMOUNT, warehouse
 
 OUTFLOWS = ("disbursement", "writeoff")
@@ -176,7 +177,8 @@ def outflow_costs(spark: SparkSession, source) -> DataFrame:
     )
     rows = rows.withColumn("cost", (F.col("batch_cost") + F.col("unbatched_cost")).cast(AMOUNT))
     margin = F.when(F.col("doc_type") == "disbursement", F.col("amount") - F.col("cost"))
-    return rows.withColumn("margin", margin.cast(AMOUNT))
+    with small_parts(wh.document_lines):
+        return stored(rows.withColumn("margin", margin.cast(AMOUNT)))
 
 
 def supplier_performance(spark: SparkSession, source, as_of=None) -> DataFrame:

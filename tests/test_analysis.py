@@ -127,3 +127,20 @@ def test_expiry_risk_counts_the_last_90_days(spark):
     )
     got = [(r.batch_id, r.days_left, r.recent_units, r.at_risk, r.at_risk_value) for r in analysis.expiry_risk(spark, wh).orderBy("batch_id").collect()]
     assert got == [(1, 5, 90, 3, Decimal("4.5")), (2, 10, 90, 0, 0), (3, 10, 90, 3, 6)]
+
+
+def test_outflow_costs_join_in_parts_that_follow_the_number_of_lines(spark, monkeypatch):
+    """More lines must mean more tasks, not larger ones."""
+    wh = tables(
+        spark, stock_items=[dict(item_id=1, quantity=0)], stock_documents=[doc("disbursement", n) for n in range(60)],
+        document_lines=[line("disbursement", n, n, 1, 1) for n in range(60)], item_batches=[], batch_consumptions=[])
+    monkeypatch.setattr("stockflow.session.ROWS_AT_ONCE", 1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        costs = analysis.outflow_costs(spark, wh)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert costs.count() == 60
+    assert len(costs.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
